@@ -8,13 +8,19 @@ decision (an error to raise).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import joins, profiles, quality, rollups
+from marketlens.model import TABLES
+from marketlens.operators import joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
-from marketlens.plans import reports
+from marketlens.plans import layout, rebuild, reports
 from marketlens.plans.validation import validation_report as _validation_report
-from marketlens.sources.tables import tables
+from marketlens.session import run_dir
+from marketlens.sources import quarantine
+from marketlens.sources.store import TableStore
+from marketlens.sources.tables import table_path, tables
 
 
 def _dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,3 +313,58 @@ def latest_review_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_rows_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.item_rows_dedup(tables(spark, folder).order_items)
+
+
+# ---------------------------------------------------------------- stored tables and layouts
+
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    root = run_dir(spark, purpose)
+    return TableStore(spark, root, database=f"store_{os.path.basename(root).split('-')[-1]}")
+
+
+def feature_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four order tables (catalog entries only, no copy) and define the views."""
+    store = _store(spark, "feature-views")
+    for name in ("customers", "shop_orders", "order_items", "order_payments"):
+        store.register_external(name, table_path(folder, name))
+    return rebuild.feature_views(store)
+
+
+def clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
+    return layout.clustered_layout(spark, tables(spark, folder).all(),
+                                   run_dir(spark, "clustered-layout"))
+
+
+def dataset_snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+    target = run_dir(spark, "dataset-snapshot")
+    layout.write_dataset_snapshot(_dataset(spark, folder), target)
+    return layout.read_dataset_snapshot(spark, target)
+
+
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine.quarantine_load(spark, tables(spark, folder).all(),
+                                      run_dir(spark, "quarantine-load"))
+
+
+def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows numbered 1..n in stored order, without a global sort."""
+    return keys.surrogate_key(tables(spark, folder).order_reviews, "review_row_id")
+
+
+# An example of ad hoc SQL over the published tables and views: late share of
+# delivered orders by customer state, from the dataset view.
+EXAMPLE_SQL = """
+SELECT customer_state, count(*) AS delivered_orders, avg(is_late) AS late_share
+FROM analytics.ml_order_dataset
+WHERE is_late IS NOT NULL
+GROUP BY customer_state
+"""
+
+
+def sql_query(spark: SparkSession, folder: str, sql: str = EXAMPLE_SQL) -> DataFrame:
+    """Ad hoc SQL over the published tables (``<db>.<table>``) and ``analytics`` views."""
+    store = _store(spark, "sql-query")
+    for name in TABLES:
+        store.register_external(name, table_path(folder, name))
+    rebuild.define_feature_views(store)
+    return spark.sql(sql)
