@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.model import TABLES
 from marketlens.operators import joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
-from marketlens.plans import layout, rebuild, reports
+from marketlens.plans import layout, learning, rebuild, reports
 from marketlens.plans.validation import validation_report as _validation_report
 from marketlens.session import run_dir
 from marketlens.sources import quarantine
@@ -353,7 +354,7 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 
 # An example of ad hoc SQL over the published tables and views: late share of
 # delivered orders by customer state, from the dataset view.
-EXAMPLE_SQL = """
+LATE_SHARE_BY_STATE_QUERY = """
 SELECT customer_state, count(*) AS delivered_orders, avg(is_late) AS late_share
 FROM analytics.ml_order_dataset
 WHERE is_late IS NOT NULL
@@ -361,10 +362,55 @@ GROUP BY customer_state
 """
 
 
-def sql_query(spark: SparkSession, folder: str, sql: str = EXAMPLE_SQL) -> DataFrame:
+LATE_SHARE_BY_STATE_SQL = """
+SELECT customer_state, count(*) AS delivered_orders, avg(is_late) AS late_share
+FROM ({dataset}) WHERE is_late IS NOT NULL GROUP BY customer_state
+""".format(dataset=ds.ML_ORDER_DATASET_SQL)
+
+
+def sql_query(spark: SparkSession, folder: str, sql: str = LATE_SHARE_BY_STATE_QUERY) -> DataFrame:
     """Ad hoc SQL over the published tables (``<db>.<table>``) and ``analytics`` views."""
     store = _store(spark, "sql-query")
     for name in TABLES:
         store.register_external(name, table_path(folder, name))
     rebuild.define_feature_views(store)
     return spark.sql(sql)
+
+
+# ---------------------------------------------------------------- late-delivery model
+
+def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    dataset = _dataset(spark, folder)
+    split = learning.train_test_split(dataset)
+    return dataset, split
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(spark, folder)[1]
+
+
+def train_late_delivery_model(spark: SparkSession, folder: str) -> tuple[str, DataFrame, DataFrame]:
+    """Fit on the train split and save the model; returns (model path, dataset, split)."""
+    dataset, split = _split(spark, folder)
+    dataset = dataset.checkpoint()
+    split = split.checkpoint()
+    model = learning.fit_late_delivery_model(dataset, split)
+    path = run_dir(spark, "late-delivery-model")
+    model.write().save(path)
+    return path, dataset, split
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    path, dataset, split = train_late_delivery_model(spark, folder)
+    return learning.test_predictions(PipelineModel.load(path), dataset, split)
+
+
+def late_delivery_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    path, dataset, _ = train_late_delivery_model(spark, folder)
+    return learning.in_transit_scores(PipelineModel.load(path), dataset)
+
+
+def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    path, dataset, split = train_late_delivery_model(spark, folder)
+    predictions = learning.test_predictions(PipelineModel.load(path), dataset, split).checkpoint()
+    return learning.evaluate(predictions)
