@@ -6,8 +6,9 @@ records the same rows), then the dataset rows of the orders the batch
 touches are recomputed from every item and payment row received so far.
 Only the buckets holding those orders are rewritten: their untouched rows
 plus the recomputed ones are staged, then swapped in with a dynamic
-partition overwrite.  Other buckets are never read or written.  Rerunning a
-batch after a stop yields the same table.
+partition overwrite.  Other buckets are never read or written.  Because
+rows are recomputed from everything received, replaying any batch (after a
+stop, or out of order) rewrites the same rows and yields the same table.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,12 +57,12 @@ class IncrementalDataset:
         no_payments = self.spark.createDataFrame([], self.payment_schema)
         self._write(ml_order_dataset(self.orders, self.customers, no_items, no_payments), "error")
 
-    def _received(self, folder: str, schema: T.StructType, upto: int) -> DataFrame:
+    def _received(self, folder: str, schema: T.StructType) -> DataFrame:
         try:
             rows = self.spark.read.parquet(folder)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return rows.where(F.col(BATCH) <= upto).select(*schema.fieldNames())
+        return rows.select(*schema.fieldNames())
 
     def apply_batch(self, batch_id: int, items: DataFrame, payments: DataFrame) -> None:
         """Record one batch and merge the recomputed rows of the orders it touches."""
@@ -69,8 +71,8 @@ class IncrementalDataset:
             os.path.join(self.payments_dir, f"{BATCH}={batch_id}"))
         touched = (items.select("order_id").unionByName(payments.select("order_id"))
                    .where(F.col("order_id").isNotNull()).distinct())
-        all_items = self._received(self.items_dir, self.item_schema, batch_id)
-        all_payments = self._received(self.payments_dir, self.payment_schema, batch_id)
+        all_items = self._received(self.items_dir, self.item_schema)
+        all_payments = self._received(self.payments_dir, self.payment_schema)
         fresh = ml_order_dataset(
             self.orders.join(touched, "order_id", "left_semi"), self.customers,
             all_items.join(touched, "order_id", "left_semi"),
