@@ -77,14 +77,31 @@ def foreign_key_orphans(child: DataFrame, column: str, parent: DataFrame,
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+                  null_is_orphan: bool, name: str = "violations") -> DataFrame:
+    """One row: child rows whose key matches no parent key.
+
+    Child rows are first counted per key, which Spark does partially in each
+    task, so a key held by a third of the table crosses the shuffle as one
+    partial count per task; only distinct keys meet the parent in the anti
+    join.  Null keys never match, so they count when ``null_is_orphan``.
+    """
+    key = F.col(column)
+    per_key = child.select(column).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    if not null_is_orphan:
+        per_key = per_key.where(key.isNotNull())
+    keys = parent.select(F.col(parent_column).alias(column))
+    return (per_key.join(keys, column, "left_anti")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(name)))
+
+
 def foreign_key_violations(frames: dict[str, DataFrame]) -> DataFrame:
     """Violations of the six declared foreign keys."""
     parts = []
     for table_name, fk in FOREIGN_KEYS:
-        orphans = foreign_key_orphans(frames[table_name].select(fk.column), fk.column,
-                                      frames[fk.parent], fk.parent_column)
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
-                     .select(F.lit(fk.name).alias("constraint_name"), "violations"))
+        counted = count_orphans(frames[table_name], fk.column, frames[fk.parent],
+                                fk.parent_column, null_is_orphan=False)
+        parts.append(counted.select(F.lit(fk.name).alias("constraint_name"), "violations"))
     return _union(parts)
 
 
@@ -108,9 +125,9 @@ def constraint_audit(frames: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("constraint_name"),
             F.lit("PRIMARY KEY").alias("constraint_type"), "violations"))
     for table_name, fk in FOREIGN_KEYS:
-        orphans = foreign_key_orphans(frames[table_name].select(fk.column), fk.column,
-                                      frames[fk.parent], fk.parent_column)
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+        counted = count_orphans(frames[table_name], fk.column, frames[fk.parent],
+                                fk.parent_column, null_is_orphan=False)
+        parts.append(counted.select(
             F.lit(source_name(table_name)).alias("table_name"),
             F.lit(fk.name).alias("constraint_name"),
             F.lit("FOREIGN KEY").alias("constraint_type"), "violations"))
@@ -134,10 +151,9 @@ def relationship_checks(frames: dict[str, DataFrame]) -> DataFrame:
     """Orphans per relationship, counting a null child key as an orphan."""
     parts = []
     for name, child, column, parent in RELATIONSHIPS:
-        pk = TABLES[parent].primary_key[0]
-        keys = frames[parent].select(F.col(pk).alias(column))
-        orphans = frames[child].select(column).join(keys, column, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+        counted = count_orphans(frames[child], column, frames[parent],
+                                TABLES[parent].primary_key[0], null_is_orphan=True, name="orphans")
+        parts.append(counted.select(
             F.lit(name).alias("relationship"), "orphans",
             (F.col("orphans") == 0).alias("passed")))
     return in_listed_order(parts)

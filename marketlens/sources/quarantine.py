@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,30 +62,61 @@ def classify(table: Table, df: DataFrame, parents: dict[str, DataFrame]) -> Data
     return rows.select(*cols, COPIES, reason.alias(REASON))
 
 
+def dependency_levels(tables: tuple[Table, ...]) -> list[list[Table]]:
+    """Group tables so that every parent sits in an earlier level than its children."""
+    names = {t.name for t in tables}
+    level: dict[str, int] = {}
+    for t in tables:
+        parents = [fk.parent for fk in t.foreign_keys if fk.parent in names]
+        level[t.name] = 1 + max((level[p] for p in parents), default=-1)
+    out: list[list[Table]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
+    for t in tables:
+        out[level[t.name]].append(t)
+    return out
+
+
+def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[str, DataFrame],
+              out_root: str) -> tuple[str, str]:
+    """Classify one table, then publish its clean rows and set the rest aside."""
+    stage = os.path.join(out_root, "_staging", f"{table.name}-{uuid.uuid4().hex[:8]}")
+    classify(table, raw, parents).write.mode("error").parquet(stage)
+    staged = spark.read.parquet(stage)
+    data_cols = [c for c in staged.columns if c not in (COPIES, REASON)]
+    target = os.path.join(out_root, "published", table.name)
+    staged.where(F.col(REASON).isNull()).select(*data_cols).write.mode("overwrite").parquet(target)
+    row_json = F.to_json(F.struct(*data_cols))
+    repeats = staged.where(F.col(COPIES) > 1).select(
+        F.lit(table.source).alias("table_name"), F.lit("repeat").alias("reason"),
+        (F.col(COPIES) - 1).alias("occurrences"), row_json.alias("row"))
+    refused = staged.where(F.col(REASON).isNotNull()).select(
+        F.lit(table.source).alias("table_name"), F.col(REASON).alias("reason"),
+        F.lit(1).cast("bigint").alias("occurrences"), row_json.alias("row"))
+    repeats.unionByName(refused).write.mode("overwrite").parquet(
+        os.path.join(out_root, "quarantine", f"table={table.source}"))
+    return stage, target
+
+
 def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
                     tables: tuple[Table, ...] = LOAD_ORDER) -> DataFrame:
-    """Classify and publish each table in load order; one summary row per table."""
+    """Classify and publish each table, parents first; one summary row per table.
+
+    Tables of one dependency level do not read each other, so their Spark
+    jobs are submitted concurrently; a level starts once its parents are
+    published.  The summary is a single job over the staged classifications.
+    """
     published: dict[str, DataFrame] = {}
-    quarantine_dir = os.path.join(out_root, "quarantine")
+    stages: dict[str, str] = {}
+    for level in dependency_levels(tables):
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            futures = {t.name: pool.submit(_load_one, spark, t, frames[t.name], dict(published),
+                                           out_root) for t in level}
+            for name, fut in futures.items():
+                stage, target = fut.result()
+                stages[name] = stage
+                published[name] = spark.read.parquet(target)
     summary = []
     for table in tables:
-        raw = frames[table.name]
-        stage = os.path.join(out_root, "_staging", f"{table.name}-{uuid.uuid4().hex[:8]}")
-        classify(table, raw, published).write.mode("error").parquet(stage)
-        staged = spark.read.parquet(stage)
-        data_cols = [c for c in staged.columns if c not in (COPIES, REASON)]
-        target = os.path.join(out_root, "published", table.name)
-        staged.where(F.col(REASON).isNull()).select(*data_cols) \
-            .write.mode("overwrite").parquet(target)
-        row_json = F.to_json(F.struct(*data_cols))
-        repeats = staged.where(F.col(COPIES) > 1).select(
-            F.lit(table.source).alias("table_name"), F.lit("repeat").alias("reason"),
-            (F.col(COPIES) - 1).alias("occurrences"), row_json.alias("row"))
-        refused = staged.where(F.col(REASON).isNotNull()).select(
-            F.lit(table.source).alias("table_name"), F.col(REASON).alias("reason"),
-            F.lit(1).cast("bigint").alias("occurrences"), row_json.alias("row"))
-        repeats.unionByName(refused).write.mode("append").parquet(quarantine_dir)
-        published[table.name] = spark.read.parquet(target)
+        staged = spark.read.parquet(stages[table.name])
         summary.append(staged.agg(
             F.sum(COPIES).alias("rows_read"),
             F.count_if(F.col(REASON).isNull()).alias("rows_published"))
