@@ -123,3 +123,36 @@ def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root:
             .select(F.lit(table.source).alias("table_name"), "rows_read", "rows_published",
                     (F.col("rows_read") - F.col("rows_published")).alias("rows_quarantined")))
     return in_listed_order(summary)
+
+
+def _quarantine_sql(tables: tuple[Table, ...] = LOAD_ORDER) -> str:
+    ctes, summary = [], []
+    for t in tables:
+        ctes.append(f"d_{t.name} AS (SELECT DISTINCT * FROM {t.name})")
+        key = [c for c in t.primary_key if c != t.generated_key]
+        conflict, join = "FALSE", ""
+        if key:
+            ctes.append(f"k_{t.name} AS (SELECT {', '.join(key)}, count(*) AS n "
+                        f"FROM d_{t.name} GROUP BY ALL)")
+            on = " AND ".join(f"d.{c} IS NOT DISTINCT FROM k.{c}" for c in key)
+            join = f" LEFT JOIN k_{t.name} k ON {on}"
+            conflict = "k.n > 1"
+        nulls = " OR ".join(f"d.{c} IS NULL" for c in t.not_null if c != t.generated_key) or "FALSE"
+        orphan = " OR ".join(
+            f"(d.{fk.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pub_{fk.parent} p "
+            f"WHERE p.{fk.parent_column} = d.{fk.column}))" for fk in t.foreign_keys) or "FALSE"
+        check = (f"d.{t.score_check} IS NOT NULL AND d.{t.score_check} NOT BETWEEN 1 AND 5"
+                 if t.score_check else "FALSE")
+        ctes.append(f"c_{t.name} AS (SELECT d.*, CASE WHEN {conflict} THEN 'key_conflict' "
+                    f"WHEN {nulls} THEN 'not_null' WHEN {orphan} THEN 'orphan' "
+                    f"WHEN {check} THEN 'check' END AS reason FROM d_{t.name} d{join})")
+        ctes.append(f"pub_{t.name} AS (SELECT * FROM c_{t.name} WHERE reason IS NULL)")
+        summary.append(f"SELECT '{t.source}' AS table_name, (SELECT count(*) FROM {t.name}) AS rows_read, "
+                       f"(SELECT count(*) FROM pub_{t.name}) AS rows_published, "
+                       f"(SELECT count(*) FROM {t.name}) - (SELECT count(*) FROM pub_{t.name}) "
+                       f"AS rows_quarantined")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(summary)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their stored names).
+QUARANTINE_LOAD_SQL = _quarantine_sql()
