@@ -20,6 +20,7 @@ from marketlens.plans import layout, learning, rebuild, reports
 from marketlens.plans.validation import validation_report as _validation_report
 from marketlens.session import run_dir
 from marketlens.sources import quarantine
+from marketlens.sources.ingest import recreate_tables
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import table_path, tables
 
@@ -414,3 +415,23 @@ def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     path, dataset, split = train_late_delivery_model(spark, folder)
     predictions = learning.test_predictions(PipelineModel.load(path), dataset, split).checkpoint()
     return learning.evaluate(predictions)
+
+
+def tables_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the nine tables, then drop and recreate them empty (so a reload never doubles).
+
+    The given tables are published as catalog entries only (no copy); the rebuild
+    re-points every entry at a new, empty version.  Returns rows before and after
+    per table, in load order.
+    """
+    store = _store(spark, "tables-rebuild")
+    for name in TABLES:
+        store.register_external(name, table_path(folder, name))
+    before = {t: store.read(t) for t in TABLES}
+    counts_before = quality.table_counts(before).collect()
+    recreate_tables(store)
+    after = {r["table_name"]: r["row_count"]
+             for r in quality.table_counts(store.frames()).collect()}
+    return spark.createDataFrame(
+        [(r["table_name"], r["row_count"], after[r["table_name"]]) for r in counts_before],
+        "table_name string, rows_before bigint, rows_after bigint")

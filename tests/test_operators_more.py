@@ -159,3 +159,22 @@ def test_split_is_stratified_and_stable(spark, data_root):
     late_test = sum(r["is_late"] for r in test) / len(test)
     assert abs(late_all - late_test) < 0.02
     assert len({r["order_id"] for r in a}) == len(a)
+
+
+def test_approximate_quartiles_are_close_to_nearest_rank(spark, data_root):
+    import math
+    root = os.path.join(data_root, "sf0.01")
+    got = {r["probability"]: r["value"] for r in jobs.approx_promised_days_quantiles(
+        spark, root).collect()}
+    values = sorted(r["promised_delivery_days"]
+                    for r in jobs.promised_delivery_days(spark, root).collect()
+                    if r["promised_delivery_days"] is not None)
+    for p, v in got.items():
+        exact = values[max(0, math.ceil(p * len(values)) - 1)]
+        assert abs(v - exact) <= 0.02 * abs(exact)
+
+
+def test_tables_rebuild_empties_every_table(spark, data_root):
+    rows = jobs.tables_rebuild(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert [r["table_name"] for r in rows][0] == "customers" and len(rows) == 9
+    assert all(r["rows_before"] > 0 and r["rows_after"] == 0 for r in rows)
