@@ -86,14 +86,25 @@ def seller_coordinates(sellers: DataFrame, geo: DataFrame) -> DataFrame:
 
 def seller_customer_distance(items: DataFrame, orders: DataFrame, customers: DataFrame,
                              sellers: DataFrame, geo: DataFrame) -> DataFrame:
-    """Haversine km between seller and customer prefix coordinates, per item row."""
+    """Haversine km between seller and customer prefix coordinates, per item row.
+
+    Coordinates are resolved on the small sides first (one row per order
+    with a customer record, one per seller), so the item rows, the largest
+    input, meet only two joins: on ``order_id`` and on ``seller_id``.
+    """
     per_prefix = geolocation_per_prefix(geo)
-    linked = (items.select("order_id", "order_item_id", "seller_id")
-              .join(orders.select("order_id", "customer_id"), "order_id")
-              .join(customers.select("customer_id", "customer_zip_code_prefix"), "customer_id")
-              .join(sellers.select("seller_id", "seller_zip_code_prefix"), "seller_id"))
-    located = _with_coordinates(linked, "customer_zip_code_prefix", per_prefix, "c_lat", "c_lng")
-    located = _with_coordinates(located, "seller_zip_code_prefix", per_prefix, "s_lat", "s_lng")
+    order_points = _with_coordinates(
+        orders.select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_zip_code_prefix"), "customer_id"),
+        "customer_zip_code_prefix", per_prefix, "c_lat", "c_lng").select(
+        "order_id", "c_lat", "c_lng")
+    seller_points = _with_coordinates(
+        sellers.select("seller_id", "seller_zip_code_prefix"),
+        "seller_zip_code_prefix", per_prefix, "s_lat", "s_lng").select(
+        "seller_id", "s_lat", "s_lng")
+    located = (items.select("order_id", "order_item_id", "seller_id")
+               .join(order_points, "order_id")
+               .join(seller_points, "seller_id"))
     return located.select(
         "order_id", "order_item_id", "seller_id",
         haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
