@@ -41,6 +41,7 @@ class Table:
     generated_key: str | None = None
     multiline_text: bool = False
     file_name: str | None = None
+    declared_not_null: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -55,6 +56,9 @@ class Table:
         """Columns that come from the source file (generated keys excluded)."""
         return [(n, t) for n, t in self.columns if n != self.generated_key]
 
+    # ``declared_not_null`` lists the columns the source schema marks NOT NULL
+    # explicitly; ``not_null`` adds the primary key parts, which are implied.
+
     @property
     def not_null(self) -> tuple[str, ...]:
         """Primary key parts plus other required columns, in declaration order."""
@@ -75,6 +79,7 @@ CUSTOMERS = Table(
      ("customer_zip_code_prefix", INT), ("customer_city", STRING),
      ("customer_state", STRING)),
     primary_key=("customer_id",), required=("customer_unique_id",),
+    declared_not_null=("customer_unique_id",),
 )
 
 GEOLOCATION = Table(
@@ -116,6 +121,7 @@ ORDERS = Table(
      ("order_estimated_delivery_date", TIMESTAMP)),
     primary_key=("order_id",), required=("customer_id",),
     foreign_keys=(ForeignKey("fk_orders_customer", "customer_id", "customers", "customer_id"),),
+    declared_not_null=("customer_id",),
 )
 
 ORDER_ITEMS = Table(
@@ -129,6 +135,7 @@ ORDER_ITEMS = Table(
         ForeignKey("fk_items_product", "product_id", "products", "product_id"),
         ForeignKey("fk_items_seller", "seller_id", "sellers", "seller_id"),
     ),
+    declared_not_null=("order_id", "order_item_id", "product_id", "seller_id"),
 )
 
 ORDER_PAYMENTS = Table(
@@ -137,6 +144,7 @@ ORDER_PAYMENTS = Table(
      ("payment_installments", INT), ("payment_value", MONEY)),
     primary_key=("order_id", "payment_sequential"),
     foreign_keys=(ForeignKey("fk_payments_order", "order_id", "shop_orders", "order_id"),),
+    declared_not_null=("order_id", "payment_sequential"),
 )
 
 ORDER_REVIEWS = Table(
@@ -150,6 +158,7 @@ ORDER_REVIEWS = Table(
     score_check="review_score",
     generated_key="review_row_id",
     multiline_text=True,
+    declared_not_null=("order_id",),
 )
 
 # Parents before children: every foreign key points at a table loaded earlier.

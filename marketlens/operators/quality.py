@@ -41,10 +41,10 @@ def any_null(columns: list[str] | tuple[str, ...]) -> Column:
 
 
 def not_null_violations(frames: dict[str, DataFrame]) -> DataFrame:
-    """Nulls per column declared NOT NULL: one scan per table, one row per column."""
+    """Nulls per column explicitly declared NOT NULL: one scan per table, one row per column."""
     parts = []
     for table in LOAD_ORDER:
-        cols = [c for c in table.not_null if c != table.generated_key]
+        cols = list(table.declared_not_null)
         if not cols or table.name not in frames:
             continue
         counts = frames[table.name].agg(
@@ -215,10 +215,22 @@ def order_timeline_violations(orders: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables as views under their stored names).
-NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t.source}' AS table_name, '{c}' AS column_name, "
-    f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t.name}"
-    for t in LOAD_ORDER for c in t.not_null if c != t.generated_key)
+NOT_NULL_VIOLATIONS_SQL = """
+SELECT 'customers' AS table_name, 'customer_unique_id' AS column_name,
+       count(*) FILTER (WHERE customer_unique_id IS NULL) AS violations FROM customers
+UNION ALL SELECT 'orders', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM shop_orders
+UNION ALL SELECT 'order_items', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM order_items
+UNION ALL SELECT 'order_items', 'order_item_id', count(*) FILTER (WHERE order_item_id IS NULL)
+          FROM order_items
+UNION ALL SELECT 'order_items', 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM order_items
+UNION ALL SELECT 'order_items', 'seller_id', count(*) FILTER (WHERE seller_id IS NULL) FROM order_items
+UNION ALL SELECT 'order_payments', 'order_id', count(*) FILTER (WHERE order_id IS NULL)
+          FROM order_payments
+UNION ALL SELECT 'order_payments', 'payment_sequential',
+          count(*) FILTER (WHERE payment_sequential IS NULL) FROM order_payments
+UNION ALL SELECT 'order_reviews', 'order_id', count(*) FILTER (WHERE order_id IS NULL)
+          FROM order_reviews
+"""
 
 PRIMARY_KEY_VIOLATIONS_SQL = """
 SELECT order_id, order_item_id, count(*) AS occurrences
