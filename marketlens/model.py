@@ -209,3 +209,16 @@ def source_name(table_name: str) -> str:
 def stored_schema(table: Table) -> T.StructType:
     """Schema of the stored Parquet table; generated keys are assigned at load."""
     return T.StructType([T.StructField(n, t, True) for n, t in table.loaded_columns])
+
+
+def dependency_levels(tables: tuple[Table, ...]) -> list[list[Table]]:
+    """Group tables so that every parent sits in an earlier level than its children."""
+    names = {t.name for t in tables}
+    level: dict[str, int] = {}
+    for t in tables:
+        parents = [fk.parent for fk in t.foreign_keys if fk.parent in names]
+        level[t.name] = 1 + max((level[p] for p in parents), default=-1)
+    out: list[list[Table]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
+    for t in tables:
+        out[level[t.name]].append(t)
+    return out

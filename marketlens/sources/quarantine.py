@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.model import LOAD_ORDER, Table
+from marketlens.model import LOAD_ORDER, Table, dependency_levels
 from marketlens.operators.quality import any_null, in_listed_order, score_out_of_range
 
 COPIES = "_copies"
@@ -62,19 +62,6 @@ def classify(table: Table, df: DataFrame, parents: dict[str, DataFrame]) -> Data
     return rows.select(*cols, COPIES, reason.alias(REASON))
 
 
-def dependency_levels(tables: tuple[Table, ...]) -> list[list[Table]]:
-    """Group tables so that every parent sits in an earlier level than its children."""
-    names = {t.name for t in tables}
-    level: dict[str, int] = {}
-    for t in tables:
-        parents = [fk.parent for fk in t.foreign_keys if fk.parent in names]
-        level[t.name] = 1 + max((level[p] for p in parents), default=-1)
-    out: list[list[Table]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
-    for t in tables:
-        out[level[t.name]].append(t)
-    return out
-
-
 def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[str, DataFrame],
               out_root: str) -> tuple[str, str]:
     """Classify one table, then publish its clean rows and set the rest aside."""
