@@ -61,7 +61,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str,
     return child.join(keys, key, "left_anti").select(*child.columns)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 ORDERS_WITH_CUSTOMERS_SQL = """
 SELECT o.order_id, o.order_status, o.order_purchase_timestamp, c.customer_city, c.customer_state
 FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id

@@ -133,7 +133,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
             .select(column, (F.col("n") / F.lit(float(total))).alias("approx_share")))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 ORDER_COUNT_SQL = "SELECT count(*) AS number_of_orders FROM shop_orders"
 
 KEY_PROFILE_SQL = """

@@ -214,7 +214,7 @@ def order_timeline_violations(orders: DataFrame) -> DataFrame:
             .select("order_id", "c.rule", "c.gap_seconds"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 NOT_NULL_VIOLATIONS_SQL = """
 SELECT 'customers' AS table_name, 'customer_unique_id' AS column_name,
        count(*) FILTER (WHERE customer_unique_id IS NULL) AS violations FROM customers

@@ -80,7 +80,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 ORDER_TOTALS_SQL = """
 SELECT order_id, count(*) AS number_of_items,
        CAST(sum(price) AS DECIMAL(22,2)) AS total_price,

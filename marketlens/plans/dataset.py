@@ -111,7 +111,7 @@ def late_labels(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", late_label().alias("is_late"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 ORDER_ITEM_FEATURES_SQL = """
 SELECT order_id,
        CAST(count(*) AS INTEGER) AS number_of_items,

@@ -97,7 +97,7 @@ def read_dataset_snapshot(spark: SparkSession, folder: str) -> DataFrame:
                            for c in DATASET_COLUMNS])
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 CLUSTERED_LAYOUT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST(0 AS BIGINT) AS orders_split "
     f"FROM {name}" for name in ORDER_TABLES)

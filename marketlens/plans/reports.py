@@ -326,7 +326,7 @@ def item_rows_dedup(items: DataFrame) -> DataFrame:
     return items.dropDuplicates()
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 _LATE_CASE = """CASE WHEN order_delivered_customer_date IS NULL THEN NULL
             WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1
             ELSE 0 END"""

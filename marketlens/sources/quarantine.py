@@ -3,7 +3,7 @@
 Tables are processed parents first.  Within a table every row gets the
 first reason that applies, in this order:
 
-* ``repeat``: an exact copy of an earlier row (one copy is kept and judged);
+* ``repeat``: an exact copy of an earlier row (one copy is kept and assessed);
 * ``key_conflict``: distinct rows sharing a primary key (all are set aside);
 * ``not_null``: a null key part or required column;
 * ``orphan``: a non-null foreign key absent from the parent's published rows;
@@ -141,5 +141,5 @@ def _quarantine_sql(tables: tuple[Table, ...] = LOAD_ORDER) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(summary)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their stored names).
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
 QUARANTINE_LOAD_SQL = _quarantine_sql()
