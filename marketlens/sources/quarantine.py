@@ -70,7 +70,6 @@ def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[s
     staged = spark.read.parquet(stage)
     data_cols = [c for c in staged.columns if c not in (COPIES, REASON)]
     target = os.path.join(out_root, "published", table.name)
-    staged.where(F.col(REASON).isNull()).select(*data_cols).write.mode("overwrite").parquet(target)
     row_json = F.to_json(F.struct(*data_cols))
     repeats = staged.where(F.col(COPIES) > 1).select(
         F.lit(table.source).alias("table_name"), F.lit("repeat").alias("reason"),
@@ -78,8 +77,17 @@ def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[s
     refused = staged.where(F.col(REASON).isNotNull()).select(
         F.lit(table.source).alias("table_name"), F.col(REASON).alias("reason"),
         F.lit(1).cast("bigint").alias("occurrences"), row_json.alias("row"))
-    repeats.unionByName(refused).write.mode("overwrite").parquet(
-        os.path.join(out_root, "quarantine", f"table={table.source}"))
+    set_aside = repeats.unionByName(refused)
+    # Both writes read the finished stage and nothing else, so they run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(staged.where(F.col(REASON).isNull()).select(*data_cols)
+                        .write.mode("overwrite").parquet, target),
+            pool.submit(set_aside.write.mode("overwrite").parquet,
+                        os.path.join(out_root, "quarantine", f"table={table.source}")),
+        ]
+        for w in writes:
+            w.result()
     return stage, target
 
 
