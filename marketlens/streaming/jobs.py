@@ -11,7 +11,9 @@ totals (use the RocksDB state store provider at scale).
 Results go to an *upsert log*: each micro-batch writes its changed groups
 to ``<sink>/batch_id=<n>``, overwriting that folder, so a batch replayed
 after a failure rewrites the same rows instead of adding new ones.  The
-current result is the row of the latest batch per key.  Progress lives in
+current result is the row of the latest batch per key; ``compact_upsert_log``
+folds old batches into a snapshot so reads stay proportional to the state,
+not to the number of batches run.  Progress lives in
 the checkpoint folder; restarting with the same checkpoint resumes without
 counting any row twice.
 """
@@ -19,6 +21,7 @@ counting any row twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,19 +61,69 @@ def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, mode: str
     return query
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _current_snapshot(spark: SparkSession, sink: str) -> tuple[str, int] | None:
+    try:
+        row = spark.read.parquet(os.path.join(sink, SNAPSHOTS, "_CURRENT")).collect()[0]
+    except AnalysisException:
+        return None
+    return row["path"], int(row["upto"])
+
+
+def _log_rows(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """Snapshot rows plus the batches written after it (older folders are pruned)."""
+    try:
+        log = spark.read.parquet(sink)
+    except AnalysisException:
+        log = None
+    snap = _current_snapshot(spark, sink)
+    if snap is None:
+        return log
+    snapshot = spark.read.parquet(snap[0])
+    if log is None:
+        return snapshot
+    newer = log.where(F.col(BATCH) > snap[1]).select(*keys, *values, BATCH)
+    return snapshot.select(*keys, *values, BATCH).unionByName(newer)
+
+
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str],
                    schema: T.StructType) -> DataFrame:
     """Current state of an upsert log: the latest batch's row for each key."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        log = spark.read.parquet(sink)
-    except AnalysisException:
+    log = _log_rows(spark, sink, keys, values)
+    if log is None:
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]).select(
         *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def compact_upsert_log(spark: SparkSession, sink: str, keys: list[str],
+                       schema: T.StructType) -> str:
+    """Fold the log into a snapshot so readers stop scanning old batch folders.
+
+    The snapshot holds the latest row per key tagged with the newest batch id
+    it covers; it is written to a new folder and then published through a
+    pointer file.  Readers combine it with the batch folders written after it
+    (older ones are skipped by partition pruning); the stream keeps writing
+    batch folders as before.  Old folders are left for the operator to remove.
+    """
+    values = [f.name for f in schema.fields if f.name not in keys]
+    log = _log_rows(spark, sink, keys, values)
+    if log is None:
+        return ""
+    upto = log.agg(F.max(BATCH)).collect()[0][0]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    path = os.path.join(sink, SNAPSHOTS, f"v-{uuid.uuid4().hex[:12]}")
+    latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values],
+                  F.lit(upto).cast("int").alias(BATCH)).write.mode("error").parquet(path)
+    spark.createDataFrame([(path, int(upto))], "path string, upto bigint") \
+        .write.mode("overwrite").parquet(os.path.join(sink, SNAPSHOTS, "_CURRENT"))
+    return path
+
+
 # ---------------------------------------------------------------- the four jobs
 
 LABEL_COUNTS = T.StructType([T.StructField("is_late", T.IntegerType()),

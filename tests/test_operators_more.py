@@ -124,9 +124,15 @@ def test_stream_restart_counts_each_row_once(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / f"w{k}"))
         S.stream_label_counts(spark, source, struct, sink, ckpt)
         S.stream_label_counts(spark, source, struct, sink, ckpt)
+        if k == 1:
+            S.compact_upsert_log(spark, sink, ["is_late"], S.LABEL_COUNTS)
     got = {r["is_late"]: r["order_count"] for r in
            S.latest_per_key(spark, sink, ["is_late"], S.LABEL_COUNTS).collect()}
     assert got == {0: 1, 1: 1, None: 2}
+    S.compact_upsert_log(spark, sink, ["is_late"], S.LABEL_COUNTS)
+    again = {r["is_late"]: r["order_count"] for r in
+             S.latest_per_key(spark, sink, ["is_late"], S.LABEL_COUNTS).collect()}
+    assert again == got
 
 
 def test_incremental_merge_matches_full_dataset(spark, data_root, tmp_path):
