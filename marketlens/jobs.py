@@ -38,67 +38,82 @@ def ml_order_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labeled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset rows whose late label is known: the training set."""
     return ds.labeled_orders(_dataset(spark, folder))
 
 
 def target_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per known late label."""
     return ds.target_distribution(_dataset(spark, folder))
 
 
 def target_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts named Late or On Time, sorted by label."""
     return ds.target_report(_dataset(spark, folder))
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, month, day of week (Sunday 0) and hour of each purchase."""
     return ds.calendar_features(tables(spark, folder).shop_orders)
 
 
 def promised_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated delivery minus purchase, in signed fractional days."""
     return ds.promised_days(tables(spark, folder).shop_orders)
 
 
 def late_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: null if undelivered, 1 if delivered after the estimate, else 0."""
     return ds.late_labels(tables(spark, folder).shop_orders)
 
 
 # ---------------------------------------------------------------- rollups and joins
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id among items: item rows, total price, total freight."""
     return rollups.order_totals(tables(spark, folder).order_items)
 
 
 def order_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id among items: distinct products and sellers."""
     return rollups.order_distinct_counts(tables(spark, folder).order_items)
 
 
 def order_item_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The item rollup per order: counts, distinct counts, sums, mean and maximum price."""
     return rollups.order_item_features(tables(spark, folder).order_items)
 
 
 def payment_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id among payments: rows of each of four payment types."""
     return rollups.payment_type_counts(tables(spark, folder).order_payments)
 
 
 def payment_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment rollup per order: rows, total value, most installments, type counts."""
     return rollups.payment_features(tables(spark, folder).order_payments)
 
 
 def orders_with_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders joined to their customer records (inner join)."""
     t = tables(spark, folder)
     return joins.orders_with_customers(t.shop_orders, t.customers)
 
 
 def orders_with_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item of an existing order, with the order's status."""
     t = tables(spark, folder)
     return joins.orders_with_items(t.shop_orders, t.order_items)
 
 
 def orders_with_item_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its item rollup; orders without items keep nulls."""
     t = tables(spark, folder)
     return joins.orders_with_item_features(t.shop_orders, t.order_items)
 
 
 def orders_with_payment_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its payment rollup; unpaid orders keep nulls."""
     t = tables(spark, folder)
     return joins.orders_with_payment_features(t.shop_orders, t.order_payments)
 
@@ -112,53 +127,65 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in each column the schema declares NOT NULL."""
     return quality.not_null_violations(tables(spark, folder).all())
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Item keys (order_id, order_item_id) that repeat or hold a null."""
     return quality.primary_key_violations(tables(spark, folder).order_items,
                                           ["order_id", "order_item_id"])
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per foreign key: child rows whose non-null key has no parent."""
     return quality.foreign_key_violations(tables(spark, folder).all())
 
 
 def check_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows whose non-null score lies outside 1..5."""
     return quality.check_violations(tables(spark, folder).order_reviews)
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared key and check with its violation count."""
     return quality.constraint_audit(tables(spark, folder).all())
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the nine tables, in load order."""
     return quality.table_counts(tables(spark, folder).all())
 
 
 def relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans per relationship (null keys count), with pass flags."""
     return quality.relationship_checks(tables(spark, folder).all())
 
 
 def grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset rows against distinct orders; passes when equal."""
     return quality.grain_check(_dataset(spark, folder))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Table counts, relationships, grain and label counts as one report."""
     return _validation_report(tables(spark, folder).all())
 
 
 def order_timeline_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lifecycle timestamps run backwards, one row per broken rule."""
     return quality.order_timeline_violations(tables(spark, folder).shop_orders)
 
 
 # ---------------------------------------------------------------- profiles
 
 def order_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of order rows."""
     return profiles.order_count(tables(spark, folder).shop_orders)
 
 
 def key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows against distinct ids for orders, customers and products."""
     t = tables(spark, folder)
     return profiles.key_profile([("shop_orders", t.shop_orders, "order_id"),
                                  ("customers", t.customers, "customer_id"),
@@ -166,20 +193,24 @@ def key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def composite_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Item rows against distinct (order_id, order_item_id) pairs, nulls included."""
     return profiles.composite_key_profile(tables(spark, folder).order_items,
                                           ["order_id", "order_item_id"])
 
 
 def review_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows against distinct review ids and order ids, in one pass."""
     return profiles.review_key_profile(tables(spark, folder).order_reviews)
 
 
 def join_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows before, and joined rows after, the join to items."""
     t = tables(spark, folder)
     return profiles.join_fanout(t.shop_orders, t.order_items)
 
 
 def exact_duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: rows, distinct rows and exact repeats."""
     return profiles.exact_duplicate_profile(list(tables(spark, folder).all().items()))
 
 
@@ -189,6 +220,7 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and sketched distinct counts of key columns of the large tables."""
     t = tables(spark, folder)
     return profiles.approx_key_profile([
         ("order_items", "order_id", t.order_items),
@@ -198,12 +230,14 @@ def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: customer records and a sketched count of distinct people."""
     return profiles.approx_distinct_by_group(
         tables(spark, folder).customers, "customer_state", "customer_unique_id",
         "customer_records", "approx_buyers")
 
 
 def approx_promised_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and upper percentiles of promised days."""
     days = ds.promised_days(tables(spark, folder).shop_orders).where(
         "promised_delivery_days IS NOT NULL")
     return profiles.approx_quantiles(days, "promised_delivery_days",
@@ -211,109 +245,132 @@ def approx_promised_days_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1 % of item rows, with their share."""
     return profiles.heavy_hitters(tables(spark, folder).order_items, "product_id", 0.01)
 
 
 # ---------------------------------------------------------------- reports
 
 def products_english_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product with the English name of its category."""
     t = tables(spark, folder)
     return reports.products_english_category(t.products, t.category_translation)
 
 
 def geolocation_per_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """One coordinate and modal state per ZIP prefix."""
     return reports.geolocation_per_prefix(tables(spark, folder).geolocation)
 
 
 def customer_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer record with its ZIP prefix coordinate."""
     t = tables(spark, folder)
     return reports.customer_coordinates(t.customers, t.geolocation)
 
 
 def seller_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller with its ZIP prefix coordinate."""
     t = tables(spark, folder)
     return reports.seller_coordinates(t.sellers, t.geolocation)
 
 
 def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle km between seller and customer for every item row."""
     t = tables(spark, folder)
     return reports.seller_customer_distance(t.order_items, t.shop_orders, t.customers,
                                             t.sellers, t.geolocation)
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw city spellings grouped by a case-, accent- and space-blind key."""
     return reports.city_name_variants(tables(spark, folder).geolocation)
 
 
 def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """People with two or more orders, with first and last purchase."""
     t = tables(spark, folder)
     return reports.repeat_buyers(t.shop_orders, t.customers)
 
 
 def order_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per status and their share of all orders."""
     return reports.order_status_summary(tables(spark, folder).shop_orders)
 
 
 def monthly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, items and item revenue per purchase month."""
     t = tables(spark, folder)
     return reports.monthly_order_volume(t.shop_orders, t.order_items)
 
 
 def delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders and mean and maximum delivery days per state."""
     t = tables(spark, folder)
     return reports.delivery_days_by_state(t.shop_orders, t.customers)
 
 
 def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: hours to approval and days in handling, transit and total, and delay."""
     return reports.order_lifecycle_durations(tables(spark, folder).shop_orders)
 
 
 def late_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share of labelled orders per customer state."""
     return reports.late_rate_by_state(_dataset(spark, folder))
 
 
 def late_rate_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share of the labelled orders each seller took part in."""
     t = tables(spark, folder)
     return reports.late_rate_by_seller(t.shop_orders, t.order_items)
 
 
 def monthly_late_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share by month of the estimated delivery date."""
     return reports.monthly_late_share(tables(spark, folder).shop_orders)
 
 
 def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean review score and low-score share of late, on-time and undelivered orders."""
     t = tables(spark, folder)
     return reports.review_score_by_lateness(t.order_reviews, t.shop_orders)
 
 
 def top_sellers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sellers with the most item revenue, ranked."""
     return reports.top_sellers_by_revenue(tables(spark, folder).order_items)
 
 
 def seller_dispatch_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: items handed to the carrier and how many after the shipping limit."""
     t = tables(spark, folder)
     return reports.seller_dispatch_delays(t.order_items, t.shop_orders)
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, orders, revenue and freight per English category."""
     t = tables(spark, folder)
     return reports.category_revenue(t.order_items, t.products, t.category_translation)
 
 
 def payment_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, orders, value and mean installments per stored payment type."""
     return reports.payment_type_profile(tables(spark, folder).order_payments)
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments differ from item prices plus freight."""
     t = tables(spark, folder)
     return reports.payment_reconciliation(t.shop_orders, t.order_items, t.order_payments)
 
 
 def latest_review_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, its most recently answered review and its review count."""
     return reports.latest_review_per_order(tables(spark, folder).order_reviews)
 
 
 def item_rows_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Item rows with exact repeats removed."""
     return reports.item_rows_dedup(tables(spark, folder).order_items)
 
 
@@ -333,17 +390,20 @@ def feature_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order tables bucketed alike on order_id (orders also by month); report rows and split orders."""
     return layout.clustered_layout(spark, tables(spark, folder).all(),
                                    run_dir(spark, "clustered-layout"))
 
 
 def dataset_snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dataset split by purchase year and month, then read the published snapshot back."""
     target = run_dir(spark, "dataset-snapshot")
     layout.write_dataset_snapshot(_dataset(spark, folder), target)
     return layout.read_dataset_snapshot(spark, target)
 
 
 def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish constraint-keeping rows of all nine tables; set the rest aside with a reason."""
     return quarantine.quarantine_load(spark, tables(spark, folder).all(),
                                       run_dir(spark, "quarantine-load"))
 
@@ -387,6 +447,7 @@ def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled orders assigned to train or test (20 %), stratified by label."""
     return _split(spark, folder)[1]
 
 
@@ -402,16 +463,19 @@ def train_late_delivery_model(spark: SparkSession, folder: str) -> tuple[str, Da
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the late-delivery model on the train split, save it, and score the test rows."""
     path, dataset, split = train_late_delivery_model(spark, folder)
     return learning.test_predictions(PipelineModel.load(path), dataset, split)
 
 
 def late_delivery_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score orders still in transit with the saved late-delivery model."""
     path, dataset, _ = train_late_delivery_model(spark, folder)
     return learning.in_transit_scores(PipelineModel.load(path), dataset)
 
 
 def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows, positives, ROC area, precision and recall of the saved model."""
     path, dataset, split = train_late_delivery_model(spark, folder)
     predictions = learning.test_predictions(PipelineModel.load(path), dataset, split).checkpoint()
     return learning.evaluate(predictions)
