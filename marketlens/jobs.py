@@ -451,15 +451,28 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return _split(spark, folder)[1]
 
 
+_SAVED_MODELS: dict[tuple[str, str], tuple[str, DataFrame, DataFrame]] = {}
+
+
 def train_late_delivery_model(spark: SparkSession, folder: str) -> tuple[str, DataFrame, DataFrame]:
-    """Fit on the train split and save the model; returns (model path, dataset, split)."""
+    """Fit on the train split and save the model; returns (model path, dataset, split).
+
+    Within one application the saved model of a folder is reused, so scoring
+    and evaluation read the model the classifier saved instead of refitting.
+    The dataset and split are checkpointed into the shared folder, so the
+    model's inputs do not depend on recomputing the joins after a lost executor.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    if key in _SAVED_MODELS:
+        return _SAVED_MODELS[key]
     dataset, split = _split(spark, folder)
     dataset = dataset.checkpoint()
     split = split.checkpoint()
     model = learning.fit_late_delivery_model(dataset, split)
     path = run_dir(spark, "late-delivery-model")
     model.write().save(path)
-    return path, dataset, split
+    _SAVED_MODELS[key] = (path, dataset, split)
+    return _SAVED_MODELS[key]
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
