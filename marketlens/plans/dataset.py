@@ -56,13 +56,16 @@ def order_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def ml_order_dataset(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                     payments: DataFrame) -> DataFrame:
-    """Orders x customers, plus zero-filled item and payment rollups and the label."""
-    base = order_features(orders).join(
+def order_customer_base(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order-level columns joined to the customer record: the dataset without rollups."""
+    return order_features(orders).join(
         customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
                          "customer_city", "customer_state"),
         "customer_id", "inner")
+
+
+def attach_rollups(base: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Left-join the item and payment rollups to the base rows and zero-fill them."""
     item_rollup = order_item_features(items)
     pay_rollup = payment_features(payments).select(
         "order_id", *(n for n, _ in PAYMENT_MEASURES))
@@ -79,6 +82,12 @@ def ml_order_dataset(orders: DataFrame, customers: DataFrame, items: DataFrame,
     )
 
 
+def ml_order_dataset(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                     payments: DataFrame) -> DataFrame:
+    """Orders x customers, plus zero-filled item and payment rollups and the label."""
+    return attach_rollups(order_customer_base(orders, customers), items, payments)
+
+
 def labeled_orders(dataset: DataFrame) -> DataFrame:
     """Dataset rows with a known label: the training set."""
     return dataset.where(F.col("is_late").isNotNull())

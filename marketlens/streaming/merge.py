@@ -1,14 +1,18 @@
 """Keep a stored order dataset current as item and payment rows arrive in batches.
 
-The dataset is stored split into hash buckets of ``order_id``.  A batch is
-first recorded under its own id (overwriting that id's folder, so a rerun
-records the same rows), then the dataset rows of the orders the batch
-touches are recomputed from every item and payment row received so far.
-Only the buckets holding those orders are rewritten: their untouched rows
-plus the recomputed ones are staged, then swapped in with a dynamic
-partition overwrite.  Other buckets are never read or written.  Because
-rows are recomputed from everything received, replaying any batch (after a
-stop, or out of order) rewrites the same rows and yields the same table.
+Everything is stored split into hash buckets of ``order_id``: the dataset
+itself, its order-and-customer base (the columns that do not depend on items
+or payments), and every received item and payment row (under
+``batch=<n>/bucket=<b>``).  A batch is first recorded under its own id,
+overwriting that id's folder so a rerun records the same rows.  The dataset
+rows of the orders it touches are then recomputed from the base rows and
+all received rows of the affected buckets only (partition pruning on
+``bucket``), and those buckets are rewritten: their untouched rows plus the
+recomputed ones are staged, then swapped in with a dynamic partition
+overwrite.  Other buckets are never read or written, so a batch costs what
+its buckets hold, not what the whole history holds.  Because rows are
+recomputed from everything received, replaying any batch (after a stop, or
+out of order) rewrites the same rows and yields the same table.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.plans.dataset import DATASET_COLUMNS, ml_order_dataset
+from marketlens.plans.dataset import DATASET_COLUMNS, attach_rollups, order_customer_base
 
 BUCKET = "bucket"
 BATCH = "batch"
@@ -44,49 +48,56 @@ class IncrementalDataset:
         self.payment_schema = payment_schema
         self.buckets = buckets
         self.table = os.path.join(root, "dataset")
+        self.base = os.path.join(root, "base")
         self.items_dir = os.path.join(root, "received", "order_items")
         self.payments_dir = os.path.join(root, "received", "order_payments")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows.withColumn(BUCKET, _bucket(self.buckets)).write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.table))
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, _bucket(self.buckets))
 
     def initialize(self) -> None:
-        """The dataset as it is before any item or payment row has arrived."""
+        """Store the base rows and the dataset as it is before any item or payment."""
+        (self._bucketed(order_customer_base(self.orders, self.customers))
+         .write.mode("error").partitionBy(BUCKET).parquet(self.base))
+        base = self.spark.read.parquet(self.base).drop(BUCKET)
         no_items = self.spark.createDataFrame([], self.item_schema)
         no_payments = self.spark.createDataFrame([], self.payment_schema)
-        self._write(ml_order_dataset(self.orders, self.customers, no_items, no_payments), "error")
+        (self._bucketed(attach_rollups(base, no_items, no_payments))
+         .write.mode("error").partitionBy(BUCKET).parquet(self.table))
 
-    def _received(self, folder: str, schema: T.StructType) -> DataFrame:
+    def _received(self, folder: str, schema: T.StructType, affected: list[int]) -> DataFrame:
         try:
             rows = self.spark.read.parquet(folder)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return rows.select(*schema.fieldNames())
+        return rows.where(F.col(BUCKET).isin(affected)).select(*schema.fieldNames())
 
     def apply_batch(self, batch_id: int, items: DataFrame, payments: DataFrame) -> None:
         """Record one batch and merge the recomputed rows of the orders it touches."""
-        items.write.mode("overwrite").parquet(os.path.join(self.items_dir, f"{BATCH}={batch_id}"))
-        payments.write.mode("overwrite").parquet(
-            os.path.join(self.payments_dir, f"{BATCH}={batch_id}"))
+        for rows, folder in ((items, self.items_dir), (payments, self.payments_dir)):
+            (self._bucketed(rows).write.mode("overwrite").partitionBy(BUCKET)
+             .parquet(os.path.join(folder, f"{BATCH}={batch_id}")))
         touched = (items.select("order_id").unionByName(payments.select("order_id"))
                    .where(F.col("order_id").isNotNull()).distinct())
-        all_items = self._received(self.items_dir, self.item_schema)
-        all_payments = self._received(self.payments_dir, self.payment_schema)
-        fresh = ml_order_dataset(
-            self.orders.join(touched, "order_id", "left_semi"), self.customers,
-            all_items.join(touched, "order_id", "left_semi"),
-            all_payments.join(touched, "order_id", "left_semi"))
-        affected = touched.select(_bucket(self.buckets).alias(BUCKET)).distinct()
-        current = self.spark.read.parquet(self.table)
-        kept = (current.join(affected, BUCKET, "left_semi")
+        # At most ``buckets`` small integers: the partitions this batch rewrites.
+        affected = [r[0] for r in touched.select(_bucket(self.buckets)).distinct().collect()]
+        if not affected:
+            return
+        base = (self.spark.read.parquet(self.base).where(F.col(BUCKET).isin(affected))
+                .drop(BUCKET).join(touched, "order_id", "left_semi"))
+        fresh = attach_rollups(
+            base,
+            self._received(self.items_dir, self.item_schema, affected)
+            .join(touched, "order_id", "left_semi"),
+            self._received(self.payments_dir, self.payment_schema, affected)
+            .join(touched, "order_id", "left_semi"))
+        kept = (self.spark.read.parquet(self.table).where(F.col(BUCKET).isin(affected))
                 .join(touched, "order_id", "left_anti").select(*DATASET_COLUMNS))
         stage = os.path.join(self.root, "_staging", f"{batch_id}-{uuid.uuid4().hex[:8]}")
-        kept.unionByName(fresh).withColumn(BUCKET, _bucket(self.buckets)) \
-            .write.mode("error").partitionBy(BUCKET).parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.table))
+        (self._bucketed(kept.unionByName(fresh)).write.mode("error")
+         .partitionBy(BUCKET).parquet(stage))
+        (self.spark.read.parquet(stage).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.table))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.table).select(*DATASET_COLUMNS)
