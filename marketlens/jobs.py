@@ -476,9 +476,15 @@ def train_late_delivery_model(spark: SparkSession, folder: str) -> tuple[str, Da
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the late-delivery model on the train split, save it, and score the test rows."""
+    """Fit the late-delivery model on the train split, save it, and score the test rows.
+
+    The test-set evaluation (rows, positives, ROC area, precision, recall) is
+    written next to the saved model as ``<model>-metrics``.
+    """
     path, dataset, split = train_late_delivery_model(spark, folder)
-    return learning.test_predictions(PipelineModel.load(path), dataset, split)
+    predictions = learning.test_predictions(PipelineModel.load(path), dataset, split)
+    learning.evaluate(predictions).write.mode("overwrite").parquet(f"{path}-metrics")
+    return predictions
 
 
 def late_delivery_scoring(spark: SparkSession, folder: str) -> DataFrame:
