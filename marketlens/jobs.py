@@ -13,7 +13,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.model import TABLES
+from marketlens.model import LOAD_ORDER, TABLES
 from marketlens.operators import joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
 from marketlens.plans import layout, learning, rebuild, reports
@@ -518,3 +518,9 @@ def tables_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         [(r["table_name"], r["row_count"], after[r["table_name"]]) for r in counts_before],
         "table_name string, rows_before bigint, rows_after bigint")
+
+
+# Equivalent SQL (DuckDB dialect): rows per table before the rebuild, none after.
+TABLES_REBUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t.source}' AS table_name, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after "
+    f"FROM {t.name}" for t in LOAD_ORDER)
