@@ -540,3 +540,15 @@ SELECT customer_state, count(*) AS labelled_orders,
 FROM ({ML_ORDER_DATASET_SQL}) WHERE is_late IS NOT NULL
 GROUP BY 1
 """
+
+CITY_NAME_VARIANTS_SQL = """
+WITH keyed AS (
+  SELECT geolocation_state, geolocation_city,
+         regexp_replace(trim(lower(strip_accents(geolocation_city)), ' \t\n\r'), '\\s+', ' ', 'g')
+             AS city_key
+  FROM geolocation
+  WHERE geolocation_city IS NOT NULL AND geolocation_state IS NOT NULL)
+SELECT geolocation_state, city_key, count(DISTINCT geolocation_city) AS spellings,
+       count(*) AS rows
+FROM keyed GROUP BY 1, 2
+"""
