@@ -47,8 +47,17 @@ def order_distinct_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def order_item_features(items: DataFrame) -> DataFrame:
-    """The item rollup: counts, distinct counts, sums, mean and maximum price."""
+def order_item_features(items: DataFrame, co_partitioned: bool = False) -> DataFrame:
+    """The item rollup: counts, distinct counts, sums, mean and maximum price.
+
+    With ``co_partitioned`` (items already hash-partitioned on ``order_id``,
+    e.g. read from tables bucketed on it) the distinct counts are computed as
+    separate per-key aggregates joined on ``order_id``.  Each keeps the input's
+    partitioning, so the whole rollup runs without a shuffle, whereas the
+    single-aggregate form expands rows and must repartition them.
+    """
+    if co_partitioned:
+        return _item_features_co_partitioned(items)
     return items.groupBy("order_id").agg(
         _rows().cast("int").alias("number_of_items"),
         F.count_distinct("product_id").cast("int").alias("unique_products"),
@@ -60,6 +69,29 @@ def order_item_features(items: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_per_order(items: DataFrame, column: str, name: str) -> DataFrame:
+    pairs = items.where(F.col(column).isNotNull()).select("order_id", column).distinct()
+    return pairs.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias(name))
+
+
+def _item_features_co_partitioned(items: DataFrame) -> DataFrame:
+    measures = items.groupBy("order_id").agg(
+        _rows().cast("int").alias("number_of_items"),
+        F.sum("price").alias("total_item_price"),
+        mean_of_money("price").alias("average_item_price"),
+        F.max("price").alias("maximum_item_price"),
+        F.sum("freight_value").alias("total_freight"),
+    )
+    products = _distinct_per_order(items, "product_id", "unique_products")
+    sellers = _distinct_per_order(items, "seller_id", "number_of_sellers")
+    return (measures.join(products, "order_id", "left").join(sellers, "order_id", "left")
+            .select("order_id", "number_of_items",
+                    F.coalesce("unique_products", F.lit(0)).alias("unique_products"),
+                    F.coalesce("number_of_sellers", F.lit(0)).alias("number_of_sellers"),
+                    "total_item_price", "average_item_price", "maximum_item_price",
+                    "total_freight"))
+
+
 def _type_counts():
     return [F.count_if(F.col("payment_type") == v).cast("int").alias(name)
             for name, v in PAYMENT_TYPE_COLUMNS]

@@ -64,9 +64,10 @@ def order_customer_base(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id", "inner")
 
 
-def attach_rollups(base: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def attach_rollups(base: DataFrame, items: DataFrame, payments: DataFrame,
+                   co_partitioned: bool = False) -> DataFrame:
     """Left-join the item and payment rollups to the base rows and zero-fill them."""
-    item_rollup = order_item_features(items)
+    item_rollup = order_item_features(items, co_partitioned)
     pay_rollup = payment_features(payments).select(
         "order_id", *(n for n, _ in PAYMENT_MEASURES))
     joined = (base.join(item_rollup, "order_id", "left")
@@ -83,9 +84,15 @@ def attach_rollups(base: DataFrame, items: DataFrame, payments: DataFrame) -> Da
 
 
 def ml_order_dataset(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                     payments: DataFrame) -> DataFrame:
-    """Orders x customers, plus zero-filled item and payment rollups and the label."""
-    return attach_rollups(order_customer_base(orders, customers), items, payments)
+                     payments: DataFrame, co_partitioned: bool = False) -> DataFrame:
+    """Orders x customers, plus zero-filled item and payment rollups and the label.
+
+    Pass ``co_partitioned=True`` when orders, items and payments come from
+    tables bucketed alike on ``order_id`` (see ``plans.layout``): the rollups
+    and their joins then run without shuffling those tables.
+    """
+    return attach_rollups(order_customer_base(orders, customers), items, payments,
+                          co_partitioned)
 
 
 def labeled_orders(dataset: DataFrame) -> DataFrame:

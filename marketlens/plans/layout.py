@@ -69,6 +69,11 @@ def clustered_layout(spark: SparkSession, frames: dict[str, DataFrame], root: st
     return bucket_report(spark, database)
 
 
+def read_clustered(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The bucketed order tables written by :func:`write_clustered`, by name."""
+    return {name: spark.table(f"{database}.{name}") for name in ORDER_TABLES}
+
+
 def write_dataset_snapshot(dataset: DataFrame, folder: str) -> str:
     """Write the dataset split by (purchase_year, purchase_month) into a new version folder.
 

@@ -184,3 +184,25 @@ def test_tables_rebuild_empties_every_table(spark, data_root):
     rows = jobs.tables_rebuild(spark, os.path.join(data_root, "sf0.001")).collect()
     assert [r["table_name"] for r in rows][0] == "customers" and len(rows) == 9
     assert all(r["rows_before"] > 0 and r["rows_after"] == 0 for r in rows)
+
+
+def test_dataset_from_bucketed_tables_needs_no_shuffle_of_items(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    t = tables(spark, root)
+    db = f"cl_{tmp_path.name[-6:]}".replace("-", "_")
+    layout.write_clustered(spark, t.all(), str(tmp_path), 4, db)
+    stored = layout.read_clustered(spark, db)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ds = ml_order_dataset(stored["shop_orders"].drop(layout.PURCHASE_MONTH), t.customers,
+                              stored["order_items"], stored["order_payments"],
+                              co_partitioned=True)
+        plan = ds._jdf.queryExecution().executedPlan().toString()
+        expected = ml_order_dataset(t.shop_orders, t.customers, t.order_items, t.order_payments)
+        assert ds.exceptAll(expected).count() == 0 and expected.exceptAll(ds).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    # Only orders x customers shuffles (customers are keyed by customer_id, not order_id).
+    assert len(exchanges) == 3, exchanges
+    assert not any("product_id" in line or "seller_id" in line for line in exchanges)
