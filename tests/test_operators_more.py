@@ -206,3 +206,42 @@ def test_dataset_from_bucketed_tables_needs_no_shuffle_of_items(spark, data_root
     # Only orders x customers shuffles (customers are keyed by customer_id, not order_id).
     assert len(exchanges) == 3, exchanges
     assert not any("product_id" in line or "seller_id" in line for line in exchanges)
+
+
+def test_streams_keep_late_rows_and_drop_repeats_across_restarts(spark, tmp_path):
+    from decimal import Decimal as D
+    items_schema = spark.createDataFrame(
+        [], "order_id string, price decimal(12,2), freight_value decimal(12,2)").schema
+    orders_schema = spark.createDataFrame(
+        [], "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz"
+    ).schema
+    waves_items = [[("a", D("1.00"), None), ("b", None, None)],
+                   [("a", D("2.50"), D("1.00")), ("b", None, None)],
+                   [("a", None, D("0.50"))]]
+    day1, day2 = dt.datetime(2018, 1, 1, 10), dt.datetime(2018, 1, 2, 23, 59, 59)
+    waves_orders = [[(day2, day2)], [(day1, None)], [(day1, day1), (None, None)]]
+    reviews_schema = spark.createDataFrame([], "review_id string, msg string").schema
+    waves_reviews = [[("r1", "x"), ("r1", None)], [("r1", "x"), ("r2", None)], [("r1", None)]]
+    for k in range(3):
+        for name, rows, schema in (("items", waves_items[k], items_schema),
+                                   ("orders", waves_orders[k], orders_schema),
+                                   ("reviews", waves_reviews[k], reviews_schema)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+                str(tmp_path / name / f"w{k}"))
+        for name, start, schema in (("items", S.stream_order_totals, items_schema),
+                                    ("orders", S.stream_daily_orders, orders_schema),
+                                    ("reviews", S.stream_distinct_rows, reviews_schema)):
+            start(spark, str(tmp_path / name / "*" / "*.parquet"), schema,
+                  str(tmp_path / f"{name}_sink"), str(tmp_path / f"{name}_ckpt"))
+    totals = {r["order_id"]: tuple(r)[1:] for r in S.latest_per_key(
+        spark, str(tmp_path / "items_sink"), ["order_id"], S.ORDER_TOTALS).collect()}
+    assert totals == {"a": (3, D("3.50"), D("1.50")), "b": (2, None, None)}
+    days = {r["purchase_date"]: tuple(r)[1:] for r in S.latest_per_key(
+        spark, str(tmp_path / "orders_sink"), ["purchase_date"], S.DAILY_ORDERS).collect()}
+    assert days == {dt.date(2018, 1, 1): (2, 1), dt.date(2018, 1, 2): (1, 1)}
+    def order(r):
+        return (r[0], r[1] or "")
+
+    reviews = sorted((tuple(r) for r in spark.read.parquet(str(tmp_path / "reviews_sink")).collect()),
+                     key=order)
+    assert reviews == sorted([("r1", "x"), ("r1", None), ("r2", None)], key=order)
