@@ -245,3 +245,15 @@ def test_streams_keep_late_rows_and_drop_repeats_across_restarts(spark, tmp_path
     reviews = sorted((tuple(r) for r in spark.read.parquet(str(tmp_path / "reviews_sink")).collect()),
                      key=order)
     assert reviews == sorted([("r1", "x"), ("r1", None), ("r2", None)], key=order)
+
+
+def test_review_keys_follow_stored_order(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    keyed = jobs.surrogate_key(spark, root)
+    stored = (tables(spark, root).order_reviews
+              .select("*", "_metadata.file_path", "_metadata.row_index")
+              .orderBy("file_path", "row_index").drop("file_path", "row_index").collect())
+    got = keyed.repartition(7).collect()
+    assert sorted(r["review_row_id"] for r in got) == list(range(1, len(stored) + 1))
+    by_key = {r["review_row_id"]: tuple(r)[1:] for r in got}
+    assert [by_key[i + 1] for i in range(len(stored))] == [tuple(r) for r in stored]
