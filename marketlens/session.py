@@ -29,3 +29,32 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "marketlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+# Target bytes per shuffle partition and per input split: large enough that
+# task overhead stays small, small enough that a partition fits in memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+INPUT_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at whichever is larger, input / target size or
+    three tasks per core; adaptive execution then coalesces small partitions
+    and splits skewed ones at run time.  Broadcasts are left to adaptive
+    execution's measured-size check.  Streaming state goes to RocksDB, so
+    state larger than memory spills to local disk, with checkpoints in the
+    shared folder.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(INPUT_SPLIT_BYTES),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -257,3 +257,12 @@ def test_review_keys_follow_stored_order(spark, data_root):
     assert sorted(r["review_row_id"] for r in got) == list(range(1, len(stored) + 1))
     by_key = {r["review_row_id"]: tuple(r)[1:] for r in got}
     assert [by_key[i + 1] for i in range(len(stored))] == [tuple(r) for r in stored]
+
+
+def test_cluster_settings_scale_with_input():
+    from marketlens.session import cluster_settings
+    small = cluster_settings(10 * 2**20, 8)
+    large = cluster_settings(100 * 2**40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
