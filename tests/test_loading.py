@@ -215,3 +215,12 @@ def test_resumable_load_stores_each_file_once(spark, tmp_path):
     assert keys == list(range(1, 13))
     first = read_resumable_target(spark, target).where(F.col("review_id") == "r00")
     assert first.collect()[0]["review_row_id"] == 1
+
+
+def test_typed_csv_ignores_a_byte_order_mark(spark, tmp_path):
+    path = str(tmp_path / "bom.csv")
+    with open(path, "w", encoding="utf-8-sig") as fh:
+        fh.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,city,SP\n")
+    from marketlens.model import SELLERS
+    row = read_csv_typed(spark, path, SELLERS).collect()[0]
+    assert (row["seller_id"], row["seller_zip_code_prefix"]) == ("s1", 1037)
