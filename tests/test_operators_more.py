@@ -8,7 +8,6 @@ import datetime as dt
 import os
 import unicodedata
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
