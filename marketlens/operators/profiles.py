@@ -128,7 +128,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     total = df.count()
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(_rows().alias("n"))
     if total == 0:
-        return counts.select(column, F.lit(None).cast("double").alias("approx_share")).limit(0)
+        return counts.select(column, F.lit(None).cast("double").alias("approx_share")).where(
+            F.lit(False))
     return (counts.where(F.col("n") >= F.lit(min_share * total))
             .select(column, (F.col("n") / F.lit(float(total))).alias("approx_share")))
 
