@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.model import LOAD_ORDER
+from marketlens.model import LOAD_ORDER, TABLES, stored_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,8 +19,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table of ``root`` as a lazy DataFrame."""
-    return spark.read.parquet(table_path(root, name))
+    """One stored table of ``root`` as a lazy DataFrame.
+
+    Tables of the model are read with their declared schema, which spares a
+    footer-reading job per table; other tables have their schema inferred.
+    """
+    table = TABLES.get(name)
+    reader = spark.read if table is None else spark.read.schema(stored_schema(table))
+    return reader.parquet(table_path(root, name))
 
 
 class TableSet:
