@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.model import LOAD_ORDER, Table, dependency_levels
 from marketlens.operators.quality import any_null, in_listed_order, score_out_of_range
@@ -66,8 +67,10 @@ def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[s
               out_root: str) -> tuple[str, str]:
     """Classify one table, then publish its clean rows and set the rest aside."""
     stage = os.path.join(out_root, "_staging", f"{table.name}-{uuid.uuid4().hex[:8]}")
-    classify(table, raw, parents).write.mode("error").parquet(stage)
-    staged = spark.read.parquet(stage)
+    classified = classify(table, raw, parents)
+    classified.write.mode("error").parquet(stage)
+    # Read back with the known schema: no footer-reading job per folder.
+    staged = spark.read.schema(classified.schema).parquet(stage)
     data_cols = [c for c in staged.columns if c not in (COPIES, REASON)]
     target = os.path.join(out_root, "published", table.name)
     row_json = F.to_json(F.struct(*data_cols))
@@ -88,7 +91,7 @@ def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[s
         ]
         for w in writes:
             w.result()
-    return stage, target
+    return stage, target, classified.schema
 
 
 def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
@@ -100,18 +103,20 @@ def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root:
     published.  The summary is a single job over the staged classifications.
     """
     published: dict[str, DataFrame] = {}
-    stages: dict[str, str] = {}
+    stages: dict[str, tuple[str, T.StructType]] = {}
     for level in dependency_levels(tables):
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             futures = {t.name: pool.submit(_load_one, spark, t, frames[t.name], dict(published),
                                            out_root) for t in level}
             for name, fut in futures.items():
-                stage, target = fut.result()
-                stages[name] = stage
-                published[name] = spark.read.parquet(target)
+                stage, target, schema = fut.result()
+                stages[name] = (stage, schema)
+                data = T.StructType([f for f in schema.fields if f.name not in (COPIES, REASON)])
+                published[name] = spark.read.schema(data).parquet(target)
     summary = []
     for table in tables:
-        staged = spark.read.parquet(stages[table.name])
+        stage, schema = stages[table.name]
+        staged = spark.read.schema(schema).parquet(stage)
         summary.append(staged.agg(
             F.sum(COPIES).alias("rows_read"),
             F.count_if(F.col(REASON).isNull()).alias("rows_published"))
