@@ -2,8 +2,10 @@
 
 These are the runnable queries of the library.  Each reads only the tables
 it needs from ``folder`` (one ``<table>.parquet`` per table) and returns a
-lazy DataFrame; nothing is collected unless the job's result is a scalar
-decision (an error to raise).
+DataFrame.  Read-only jobs stay lazy; jobs that store tables, layouts,
+snapshots or models write them first, into a fresh folder under the
+session's shared ``spark.checkpoint.dir``, and return what they stored.
+Only small results (counts, file lists, bucket ids) ever reach the driver.
 """
 
 from __future__ import annotations
@@ -381,6 +383,26 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, root, database=f"store_{os.path.basename(root).split('-')[-1]}")
 
 
+def tables_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the nine tables, then drop and recreate them empty (so a reload never doubles).
+
+    The given tables are published as catalog entries only (no copy); the rebuild
+    re-points every entry at a new, empty version.  Returns rows before and after
+    per table, in load order.
+    """
+    store = _store(spark, "tables-rebuild")
+    for name in TABLES:
+        store.register_external(name, table_path(folder, name))
+    before = {t: store.read(t) for t in TABLES}
+    counts_before = quality.table_counts(before).collect()
+    recreate_tables(store)
+    after = {r["table_name"]: r["row_count"]
+             for r in quality.table_counts(store.frames()).collect()}
+    return spark.createDataFrame(
+        [(r["table_name"], r["row_count"], after[r["table_name"]]) for r in counts_before],
+        "table_name string, rows_before bigint, rows_after bigint")
+
+
 def feature_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four order tables (catalog entries only, no copy) and define the views."""
     store = _store(spark, "feature-views")
@@ -500,26 +522,6 @@ def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return learning.evaluate(predictions)
 
 
-def tables_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the nine tables, then drop and recreate them empty (so a reload never doubles).
-
-    The given tables are published as catalog entries only (no copy); the rebuild
-    re-points every entry at a new, empty version.  Returns rows before and after
-    per table, in load order.
-    """
-    store = _store(spark, "tables-rebuild")
-    for name in TABLES:
-        store.register_external(name, table_path(folder, name))
-    before = {t: store.read(t) for t in TABLES}
-    counts_before = quality.table_counts(before).collect()
-    recreate_tables(store)
-    after = {r["table_name"]: r["row_count"]
-             for r in quality.table_counts(store.frames()).collect()}
-    return spark.createDataFrame(
-        [(r["table_name"], r["row_count"], after[r["table_name"]]) for r in counts_before],
-        "table_name string, rows_before bigint, rows_after bigint")
-
-
 # Equivalent SQL (DuckDB dialect): rows per table before the rebuild, none after.
 TABLES_REBUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t.source}' AS table_name, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after "
