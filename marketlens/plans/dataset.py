@@ -128,7 +128,8 @@ def late_labels(orders: DataFrame) -> DataFrame:
 
 
 # Equivalent SQL (DuckDB dialect, tables as views under their stored names).
-ORDER_ITEM_FEATURES_SQL = """
+def order_item_features_sql(items: str = "order_items") -> str:
+    return f"""
 SELECT order_id,
        CAST(count(*) AS INTEGER) AS number_of_items,
        CAST(count(DISTINCT product_id) AS INTEGER) AS unique_products,
@@ -137,10 +138,12 @@ SELECT order_id,
        CAST(sum(price) AS DOUBLE) / NULLIF(count(price), 0) AS average_item_price,
        max(price) AS maximum_item_price,
        CAST(sum(freight_value) AS DECIMAL(22,2)) AS total_freight
-FROM order_items GROUP BY order_id
+FROM {items} GROUP BY order_id
 """
 
-PAYMENT_FEATURES_SQL = """
+
+def payment_features_sql(payments: str = "order_payments") -> str:
+    return f"""
 SELECT order_id,
        CAST(count(*) AS INTEGER) AS payment_records,
        CAST(sum(payment_value) AS DECIMAL(22,2)) AS total_payment_value,
@@ -149,12 +152,15 @@ SELECT order_id,
        CAST(count(CASE WHEN payment_type = 'voucher' THEN 1 END) AS INTEGER) AS voucher_payments,
        CAST(count(CASE WHEN payment_type = 'boleto' THEN 1 END) AS INTEGER) AS boleto_payments,
        CAST(count(CASE WHEN payment_type = 'debit_card' THEN 1 END) AS INTEGER) AS debit_card_payments
-FROM order_payments GROUP BY order_id
+FROM {payments} GROUP BY order_id
 """
 
-ML_ORDER_DATASET_SQL = f"""
-WITH items AS ({ORDER_ITEM_FEATURES_SQL}),
-     pays AS ({PAYMENT_FEATURES_SQL})
+
+def ml_order_dataset_sql(orders: str = "shop_orders", customers: str = "customers",
+                         items: str = "order_items", payments: str = "order_payments") -> str:
+    return f"""
+WITH items AS ({order_item_features_sql(items)}),
+     pays AS ({payment_features_sql(payments)})
 SELECT o.order_id, o.customer_id, c.customer_unique_id, o.order_purchase_timestamp,
        CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
        CAST(month(o.order_purchase_timestamp) AS INTEGER) AS purchase_month,
@@ -176,12 +182,17 @@ SELECT o.order_id, o.customer_id, c.customer_unique_id, o.order_purchase_timesta
        CASE WHEN o.order_delivered_customer_date IS NULL THEN NULL
             WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1
             ELSE 0 END AS is_late
-FROM shop_orders o
-JOIN customers c ON o.customer_id = c.customer_id
+FROM {orders} o
+JOIN {customers} c ON o.customer_id = c.customer_id
 LEFT JOIN items i ON o.order_id = i.order_id
 LEFT JOIN pays p ON o.order_id = p.order_id
 """
 
+
+ORDER_ITEM_FEATURES_SQL = order_item_features_sql()
+PAYMENT_FEATURES_SQL = payment_features_sql()
+ML_ORDER_DATASET_SQL = ml_order_dataset_sql()
+
 LABELED_ORDERS_SQL = f"SELECT * FROM ({ML_ORDER_DATASET_SQL}) WHERE is_late IS NOT NULL"
 
 TARGET_DISTRIBUTION_SQL = f"""

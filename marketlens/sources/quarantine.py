@@ -125,7 +125,8 @@ def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root:
     return in_listed_order(summary)
 
 
-def _quarantine_sql(tables: tuple[Table, ...] = LOAD_ORDER) -> str:
+def quarantine_ctes(tables: tuple[Table, ...] = LOAD_ORDER) -> tuple[list[str], list[str]]:
+    """SQL CTEs ending in ``pub_<table>`` (published rows), and per-table summary selects."""
     ctes, summary = [], []
     for t in tables:
         ctes.append(f"d_{t.name} AS (SELECT DISTINCT * FROM {t.name})")
@@ -151,6 +152,11 @@ def _quarantine_sql(tables: tuple[Table, ...] = LOAD_ORDER) -> str:
                        f"(SELECT count(*) FROM pub_{t.name}) AS rows_published, "
                        f"(SELECT count(*) FROM {t.name}) - (SELECT count(*) FROM pub_{t.name}) "
                        f"AS rows_quarantined")
+    return ctes, summary
+
+
+def _quarantine_sql(tables: tuple[Table, ...] = LOAD_ORDER) -> str:
+    ctes, summary = quarantine_ctes(tables)
     return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(summary)
 
 
