@@ -159,7 +159,7 @@ def monthly_order_volume(orders: DataFrame, items: DataFrame) -> DataFrame:
             .groupBy("purchase_year", "purchase_month")
             .agg(_rows().alias("orders"),
                  F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("items"),
-                 _money_or_zero("revenue").alias("item_revenue")))
+                 _money_or_zero("revenue").cast("decimal(22,2)").alias("item_revenue")))
 
 
 def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
