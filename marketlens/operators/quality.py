@@ -95,14 +95,57 @@ def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_colum
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(name)))
 
 
-def foreign_key_violations(frames: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the six declared foreign keys."""
+def orphan_report(frames: dict[str, DataFrame],
+                  specs: list[tuple[str, str, str, str, str]],
+                  null_is_orphan: bool, keep_position: bool = False) -> DataFrame:
+    """Orphan counts for many (name, child, column, parent, parent column) checks.
+
+    Checks against the same parent share one read of the parent's keys and
+    one anti join: each child's rows are first counted per key (partially in
+    every task), the per-key counts of all those children are unioned with a
+    tag, and only keys that match no parent key survive.  Returns ``name`` and
+    ``n`` in the order of ``specs`` (and the spec index as ``_pos`` when
+    ``keep_position``).
+    """
+    by_parent: dict[tuple[str, str], list[tuple[int, str, str, str]]] = {}
+    for pos, (name, child, column, parent, parent_column) in enumerate(specs):
+        by_parent.setdefault((parent, parent_column), []).append((pos, name, child, column))
     parts = []
-    for table_name, fk in FOREIGN_KEYS:
-        counted = count_orphans(frames[table_name], fk.column, frames[fk.parent],
-                                fk.parent_column, null_is_orphan=False)
-        parts.append(counted.select(F.lit(fk.name).alias("constraint_name"), "violations"))
-    return _union(parts)
+    for (parent, parent_column), checks in by_parent.items():
+        per_key = _union([
+            frames[child].groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+            .select(F.col(column).alias("_key"), "_n", F.lit(pos).alias("_check"))
+            for pos, _, child, column in checks])
+        if not null_is_orphan:
+            per_key = per_key.where(F.col("_key").isNotNull())
+        keys = frames[parent].select(F.col(parent_column).alias("_key"))
+        orphans = per_key.join(keys, "_key", "left_anti")
+        sums = orphans.agg(*[
+            F.coalesce(F.sum(F.when(F.col("_check") == pos, F.col("_n"))), F.lit(0))
+            .cast("bigint").alias(f"n{pos}") for pos, _, _, _ in checks])
+        parts.append(sums.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("name"), F.col(f"n{pos}").alias("n"),
+                     F.lit(pos).alias("_pos"))
+            for pos, name, _, _ in checks]))))
+    report = _union(parts)
+    if keep_position:
+        return report
+    return report.coalesce(1).sortWithinPartitions("_pos").drop("_pos")
+
+
+def _fk_specs() -> list[tuple[str, str, str, str, str]]:
+    return [(fk.name, table, fk.column, fk.parent, fk.parent_column) for table, fk in FOREIGN_KEYS]
+
+
+def _relationship_specs() -> list[tuple[str, str, str, str, str]]:
+    return [(name, child, column, parent, TABLES[parent].primary_key[0])
+            for name, child, column, parent in RELATIONSHIPS]
+
+
+def foreign_key_violations(frames: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the six declared foreign keys (null child keys pass)."""
+    return orphan_report(frames, _fk_specs(), null_is_orphan=False).select(
+        F.col("name").alias("constraint_name"), F.col("n").alias("violations"))
 
 
 def score_out_of_range(df: DataFrame, column: str = "review_score", low: int = 1,
@@ -124,13 +167,11 @@ def constraint_audit(frames: dict[str, DataFrame]) -> DataFrame:
             F.lit(source_name(table_name)).alias("table_name"),
             F.lit(name).alias("constraint_name"),
             F.lit("PRIMARY KEY").alias("constraint_type"), "violations"))
-    for table_name, fk in FOREIGN_KEYS:
-        counted = count_orphans(frames[table_name], fk.column, frames[fk.parent],
-                                fk.parent_column, null_is_orphan=False)
-        parts.append(counted.select(
-            F.lit(source_name(table_name)).alias("table_name"),
-            F.lit(fk.name).alias("constraint_name"),
-            F.lit("FOREIGN KEY").alias("constraint_type"), "violations"))
+    fk_table = F.create_map(*[x for table_name, fk in FOREIGN_KEYS
+                              for x in (F.lit(fk.name), F.lit(source_name(table_name)))])
+    parts.append(orphan_report(frames, _fk_specs(), null_is_orphan=False).select(
+        fk_table[F.col("name")].alias("table_name"), F.col("name").alias("constraint_name"),
+        F.lit("FOREIGN KEY").alias("constraint_type"), F.col("n").alias("violations")))
     reviews = frames["order_reviews"]
     parts.append(reviews.agg(F.count_if(score_out_of_range(reviews)).alias("violations")).select(
         F.lit("order_reviews").alias("table_name"),
@@ -149,14 +190,9 @@ def table_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 def relationship_checks(frames: dict[str, DataFrame]) -> DataFrame:
     """Orphans per relationship, counting a null child key as an orphan."""
-    parts = []
-    for name, child, column, parent in RELATIONSHIPS:
-        counted = count_orphans(frames[child], column, frames[parent],
-                                TABLES[parent].primary_key[0], null_is_orphan=True, name="orphans")
-        parts.append(counted.select(
-            F.lit(name).alias("relationship"), "orphans",
-            (F.col("orphans") == 0).alias("passed")))
-    return in_listed_order(parts)
+    return orphan_report(frames, _relationship_specs(), null_is_orphan=True).select(
+        F.col("name").alias("relationship"), F.col("n").alias("orphans"),
+        (F.col("n") == 0).alias("passed"))
 
 
 def grain_check(dataset: DataFrame) -> DataFrame:
