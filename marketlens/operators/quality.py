@@ -77,21 +77,34 @@ def foreign_key_orphans(child: DataFrame, column: str, parent: DataFrame,
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
+def _unmatched(per_key: DataFrame, key: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Rows of ``per_key`` whose ``key`` matches no parent key.
+
+    Written as a left join plus a null test on a parent marker rather than a
+    left anti join: Spark pushes anti joins below aggregates and unions,
+    which would undo the per-key pre-aggregation and read the parent once per
+    child, while an outer join stays where it is written.  Repeated parent
+    keys only multiply matched rows, which the test drops.
+    """
+    keys = parent.select(F.col(parent_column).alias(key), F.lit(True).alias("_has_parent"))
+    return (per_key.join(keys, key, "left").where(F.col("_has_parent").isNull())
+            .drop("_has_parent"))
+
+
 def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
                   null_is_orphan: bool, name: str = "violations") -> DataFrame:
     """One row: child rows whose key matches no parent key.
 
     Child rows are first counted per key, which Spark does partially in each
     task, so a key held by a third of the table crosses the shuffle as one
-    partial count per task; only distinct keys meet the parent in the anti
-    join.  Null keys never match, so they count when ``null_is_orphan``.
+    partial count per task; only distinct keys meet the parent.  Null keys
+    never match, so they count when ``null_is_orphan``.
     """
     key = F.col(column)
     per_key = child.select(column).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     if not null_is_orphan:
         per_key = per_key.where(key.isNotNull())
-    keys = parent.select(F.col(parent_column).alias(column))
-    return (per_key.join(keys, column, "left_anti")
+    return (_unmatched(per_key, column, parent, parent_column)
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(name)))
 
 
@@ -101,7 +114,7 @@ def orphan_report(frames: dict[str, DataFrame],
     """Orphan counts for many (name, child, column, parent, parent column) checks.
 
     Checks against the same parent share one read of the parent's keys and
-    one anti join: each child's rows are first counted per key (partially in
+    one join: each child's rows are first counted per key (partially in
     every task), the per-key counts of all those children are unioned with a
     tag, and only keys that match no parent key survive.  Returns ``name`` and
     ``n`` in the order of ``specs`` (and the spec index as ``_pos`` when
@@ -118,8 +131,7 @@ def orphan_report(frames: dict[str, DataFrame],
             for pos, _, child, column in checks])
         if not null_is_orphan:
             per_key = per_key.where(F.col("_key").isNotNull())
-        keys = frames[parent].select(F.col(parent_column).alias("_key"))
-        orphans = per_key.join(keys, "_key", "left_anti")
+        orphans = _unmatched(per_key, "_key", frames[parent], parent_column)
         sums = orphans.agg(*[
             F.coalesce(F.sum(F.when(F.col("_check") == pos, F.col("_n"))), F.lit(0))
             .cast("bigint").alias(f"n{pos}") for pos, _, _, _ in checks])
