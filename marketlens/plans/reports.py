@@ -16,6 +16,7 @@ from marketlens.functions.geo import haversine_km
 from marketlens.functions.text import city_key
 from marketlens.functions.time import days_between, hours_between, late_label
 from marketlens.plans.dataset import ML_ORDER_DATASET_SQL, labeled_orders
+from marketlens.session import shared_dir
 
 
 def _rows():
@@ -90,9 +91,13 @@ def seller_customer_distance(items: DataFrame, orders: DataFrame, customers: Dat
 
     Coordinates are resolved on the small sides first (one row per order
     with a customer record, one per seller), so the item rows, the largest
-    input, meet only two joins: on ``order_id`` and on ``seller_id``.
+    input, meet only two joins: on ``order_id`` and on ``seller_id``.  The
+    per-prefix coordinates (one row per ZIP prefix) are checkpointed to the
+    shared folder once, so the geolocation table, the largest of all, is
+    scanned and aggregated once for both sides.
     """
-    per_prefix = geolocation_per_prefix(geo)
+    shared_dir(geo.sparkSession)
+    per_prefix = geolocation_per_prefix(geo).checkpoint()
     order_points = _with_coordinates(
         orders.select("order_id", "customer_id")
         .join(customers.select("customer_id", "customer_zip_code_prefix"), "customer_id"),
