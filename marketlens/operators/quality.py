@@ -111,35 +111,45 @@ def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_colum
 def orphan_report(frames: dict[str, DataFrame],
                   specs: list[tuple[str, str, str, str, str]],
                   null_is_orphan: bool, keep_position: bool = False) -> DataFrame:
-    """Orphan counts for many (name, child, column, parent, parent column) checks.
-
-    Checks against the same parent share one read of the parent's keys and
-    one join: each child's rows are first counted per key (partially in
-    every task), the per-key counts of all those children are unioned with a
-    tag, and only keys that match no parent key survive.  Returns ``name`` and
-    ``n`` in the order of ``specs`` (and the spec index as ``_pos`` when
-    ``keep_position``).
+    """Orphan counts for many (name, child, column, parent, parent column) checks in one join.
+
+    Each child table is scanned once: its key columns are unpivoted into
+    tagged (check, parent, key) rows and counted per key, partially in every
+    task, so hot keys collapse before the shuffle.  Each parent's key column
+    is scanned once and tagged with the parent.  A single join on (parent,
+    key) then leaves the keys no parent holds, and their counts are summed
+    per check.  Returns ``name`` and ``n`` in the order of ``specs`` (and the
+    spec index as ``_pos`` when ``keep_position``).
     """
-    by_parent: dict[tuple[str, str], list[tuple[int, str, str, str]]] = {}
-    for pos, (name, child, column, parent, parent_column) in enumerate(specs):
-        by_parent.setdefault((parent, parent_column), []).append((pos, name, child, column))
-    parts = []
-    for (parent, parent_column), checks in by_parent.items():
-        per_key = _union([
-            frames[child].groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-            .select(F.col(column).alias("_key"), "_n", F.lit(pos).alias("_check"))
-            for pos, _, child, column in checks])
-        if not null_is_orphan:
-            per_key = per_key.where(F.col("_key").isNotNull())
-        orphans = _unmatched(per_key, "_key", frames[parent], parent_column)
-        sums = orphans.agg(*[
-            F.coalesce(F.sum(F.when(F.col("_check") == pos, F.col("_n"))), F.lit(0))
-            .cast("bigint").alias(f"n{pos}") for pos, _, _, _ in checks])
-        parts.append(sums.select(F.inline(F.array(*[
-            F.struct(F.lit(name).alias("name"), F.col(f"n{pos}").alias("n"),
-                     F.lit(pos).alias("_pos"))
-            for pos, name, _, _ in checks]))))
-    report = _union(parts)
+    parents = sorted({(parent, parent_column) for _, _, _, parent, parent_column in specs})
+    parent_id = {p: i for i, p in enumerate(parents)}
+    by_child: dict[str, list[tuple[int, str, int]]] = {}
+    for pos, (_, child, column, parent, parent_column) in enumerate(specs):
+        by_child.setdefault(child, []).append((pos, column, parent_id[(parent, parent_column)]))
+    tagged = _union([
+        frames[child].select(F.explode(F.array(*[
+            F.struct(F.lit(pos).alias("_check"), F.lit(pid).alias("_pid"),
+                     F.col(column).cast("string").alias("_key"))
+            for pos, column, pid in checks])).alias("t")).select("t.*")
+        for child, checks in by_child.items()])
+    if not null_is_orphan:
+        tagged = tagged.where(F.col("_key").isNotNull())
+    per_key = tagged.groupBy("_check", "_pid", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    parent_keys = _union([
+        frames[parent].select(F.lit(parent_id[(parent, column)]).alias("_pid"),
+                              F.col(column).cast("string").alias("_key"),
+                              F.lit(True).alias("_has_parent"))
+        for parent, column in parents])
+    # A left join plus a null test: Spark would push an anti join below the
+    # aggregate and the unions, undoing the per-key counts and the shared reads.
+    orphans = (per_key.join(parent_keys, ["_pid", "_key"], "left")
+               .where(F.col("_has_parent").isNull()))
+    sums = orphans.agg(*[
+        F.coalesce(F.sum(F.when(F.col("_check") == pos, F.col("_n"))), F.lit(0))
+        .cast("bigint").alias(f"n{pos}") for pos in range(len(specs))])
+    report = sums.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(f"n{pos}").alias("n"), F.lit(pos).alias("_pos"))
+        for pos, (name, _, _, _, _) in enumerate(specs)])))
     if keep_position:
         return report
     return report.coalesce(1).sortWithinPartitions("_pos").drop("_pos")
