@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.quality import in_listed_order
+from marketlens.session import sql_string
 from marketlens.plans.dataset import DATASET_COLUMNS, ITEM_MEASURES, PAYMENT_MEASURES
 
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -28,7 +29,7 @@ def write_clustered(spark: SparkSession, frames: dict[str, DataFrame], root: str
                     buckets: int, database: str) -> list[str]:
     """Write the order tables bucketed on order_id; orders also split by purchase month."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
-              f"LOCATION '{os.path.join(root, '_catalog')}'")
+              f"LOCATION {sql_string(os.path.join(root, '_catalog'))}")
     names = []
     for name in ORDER_TABLES:
         df = frames[name]

@@ -26,6 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a single-quoted Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "marketlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
