@@ -142,3 +142,14 @@ def test_scores_outside_the_range_are_reported(spark):
     got = sorted(r["review_score"] for r in check_violations(
         frames(spark, rows)["order_reviews"]).collect())
     assert got == [0, 6]
+
+
+def test_foreign_key_orphans_lists_rows_and_lets_nulls_pass(spark):
+    from marketlens.operators.quality import foreign_key_orphans
+    rows = base_rows()
+    rows["order_items"] += [("A", 3, "PX", "S1", None, None, None),
+                            ("A", 4, None, "S1", None, None, None)]
+    f = frames(spark, rows)
+    got = [(r["order_id"], r["order_item_id"]) for r in foreign_key_orphans(
+        f["order_items"], "product_id", f["products"], "product_id").collect()]
+    assert got == [("A", 3)]
