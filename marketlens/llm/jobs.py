@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, line_spread, packing, quality_model, simhash
+from marketlens.llm import (decontamination, line_rules, line_spread, packing, quality_model,
+                            secret_scan, simhash, toxic_spans, url_rules, warc)
 from marketlens.sources.tables import read_table
 
 # A document below this chance of being good is rejected.
 MIN_QUALITY = 0.5
+# A document from this score on counts as toxic.
+MIN_TOXICITY = 0.3
+# Sites and sections to allow or block: (verdict, host with its subdomains, start of the path).
+URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +25,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= MIN_QUALITY).alias("kept"))
 
 
+def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and the verdict of the line rules."""
+    judged = line_rules.judge_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that ten or more sites share."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -33,6 +46,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("component").alias("component_id"))
 
 
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives and read back: payload size, digest and record type of each."""
+    records = warc.archive_round_trip(read_table(spark, folder, "pages"))
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          "refers_to")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in benchmark text, and the items they come from."""
     found = decontamination.benchmark_overlap(read_table(spark, folder, "documents"),
@@ -43,6 +63,39 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and offending spans of each document.
+
+    A quarter of the documents, by a hash of their id, is held out of training
+    so that the scores can be validated on it.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxic_spans.fit_toxicity_model(docs, labels)
+    return toxic_spans.with_toxicity(docs, model).select(
+        "row.doc_id", F.coalesce(F.crc32(F.col("row.doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted"), "spans")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block verdict of each page's address, with the rule that decided it."""
+    judged = url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url", "html"), URL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and where all of them are."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("row.doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed training sequences."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), packing.default_rank_file())
