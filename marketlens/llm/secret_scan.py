@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIN_GAIN = 8.0
+# How many sightings the fall-back counts for.
+BACK_OFF = 10
 _CODES = np.full(128, len(ALPHABET), np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 _SIZE = len(ALPHABET) + 1
@@ -89,9 +91,15 @@ def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def likelihood_gain(counts: np.ndarray) -> np.ndarray:
-    """Per character pair, the log-likelihood under secrets minus that under ordinary strings."""
-    smooth = counts.reshape(2, _SIZE, _SIZE) + 0.5
-    log = np.log(smooth / smooth.sum(axis=2, keepdims=True))
+    """Per character pair, the log-likelihood under secrets minus that under ordinary strings.
+
+    Where a model has seen little after a character, it falls back on how
+    common the next character is anywhere.
+    """
+    pairs = counts.reshape(2, _SIZE, _SIZE)
+    common = pairs.sum(axis=1, keepdims=True) + 1
+    common /= common.sum(axis=2, keepdims=True)
+    log = np.log((pairs + BACK_OFF * common) / (pairs.sum(axis=2, keepdims=True) + BACK_OFF))
     return (log[1] - log[0]).ravel()
 
 
