@@ -55,6 +55,11 @@ def transitions(token: str) -> np.ndarray:
     return codes[:-1] * _SIZE + codes[1:]
 
 
+def _has_digit(token: str) -> bool:
+    """Strings with a digit may be secrets; those without are what ordinary strings are learned from."""
+    return any(c.isdigit() for c in token)
+
+
 def _free_candidates(text: str, known: list[Span]) -> Iterator[re.Match]:
     """Long runs of secret-like characters that no known secret overlaps."""
     for m in CANDIDATE.finditer(text):
@@ -77,7 +82,8 @@ def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                     token = ASSIGNED.match(token)[2] if kind == 0 else token
                     np.add.at(seen[1], transitions(token.replace(".", "_")), 1)
                 for m in _free_candidates(text, known):
-                    np.add.at(seen[0], transitions(m[0]), 1)
+                    if not _has_digit(m[0]):
+                        np.add.at(seen[0], transitions(m[0]), 1)
         kind, pair = np.nonzero(seen)
         yield pa.record_batch({"kind": pa.array(kind.astype(np.int32)), "pair": pa.array(pair.astype(np.int32)),
                                "n": pa.array(seen[kind, pair])})
@@ -117,7 +123,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for text in texts.to_pylist():
             known = known_secrets(text or "")
             more = [(m.start(), 3, m.end()) for m in _free_candidates(text or "", known)
-                    if any(c.isdigit() for c in m[0]) and gain.value[transitions(m[0])].sum() >= MIN_GAIN]
+                    if _has_digit(m[0]) and gain.value[transitions(m[0])].sum() >= MIN_GAIN]
             out.append([{"start": s, "kind": KINDS[k], "end": e} for s, k, e in sorted(known + more)])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()),
                                                  ("end", pa.int32())])))

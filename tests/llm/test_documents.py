@@ -284,7 +284,7 @@ def test_secrets_known_forms_and_random_strings(spark):
     """All credentials here are made up for the test."""
     pick = random.Random(11)
     token = lambda n: "".join(pick.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz0123456789", k=n))
-    rows = [(i, f'é config api_key = "{token(32)}" and AKIA{token(16).upper()} in readable_variable_name_{i} file') for i in range(150)]
+    rows = [(i, f'é config api_key = "{token(32)}" and AKIA{token(16).upper()} in readable_variable_name_of_{WORDS[i]} and line_number_of_file_{i}') for i in range(150)]
     rows += [(500, f"left alone: {token(40)} end"), (501, "token=abc"), (502, None), (503, ""), (504, "PassWord:  hunter22x")]
     found = {r.row.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in
              secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
