@@ -14,11 +14,13 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.model import LOAD_ORDER, TABLES
 from marketlens.operators import joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
 from marketlens.plans import layout, learning, rebuild, reports
+from marketlens.plans.validation import validate
 from marketlens.plans.validation import validation_report as _validation_report
 from marketlens.session import run_dir
 from marketlens.sources import quarantine
@@ -155,8 +157,10 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each of the nine tables, in load order."""
-    return quality.table_counts(tables(spark, folder).all())
+    """Row count of each of the nine tables, in load order; an empty table is an error."""
+    counts = quality.table_counts(tables(spark, folder).all())
+    empty = F.raise_error(F.concat(F.lit("table is empty: "), "table_name")).cast("long")
+    return counts.withColumn("row_count", F.when(F.col("row_count") == 0, empty).otherwise(F.col("row_count")))
 
 
 def relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,8 +169,17 @@ def relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grain_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Dataset rows against distinct orders; passes when equal."""
-    return quality.grain_check(_dataset(spark, folder))
+    """Dataset rows against distinct orders; an error unless they are equal."""
+    report = quality.grain_check(_dataset(spark, folder))
+    unequal = F.raise_error(F.concat(F.lit("dataset rows and distinct orders differ: "), "rows", F.lit(" and "),
+                                     "unique_orders")).cast("boolean")
+    return report.withColumn("passed", F.when(F.col("passed"), True).otherwise(unequal))
+
+
+def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation report, or ``CheckFailed`` for its first failed check."""
+    rows = validate(tables(spark, folder).all())
+    return spark.createDataFrame(rows, _validation_report(tables(spark, folder).all()).schema)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,50 +486,42 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return _split(spark, folder)[1]
 
 
-_SAVED_MODELS: dict[tuple[str, str], tuple[str, DataFrame, DataFrame]] = {}
-
+def train_late_delivery_model(spark: SparkSession, folder: str,
+                              path: str | None = None) -> tuple[str, DataFrame, DataFrame]:
+    """Fit on the train split of the folder's current orders and save the model.
 
-def train_late_delivery_model(spark: SparkSession, folder: str) -> tuple[str, DataFrame, DataFrame]:
-    """Fit on the train split and save the model; returns (model path, dataset, split).
-
-    Within one application the saved model of a folder is reused, so scoring
-    and evaluation read the model the classifier saved instead of refitting.
-    The dataset and split are checkpointed into the shared folder, so the
-    model's inputs do not depend on recomputing the joins after a lost executor.
+    Returns the model's path (``path`` or a fresh one), the dataset and the
+    split.  Both are checkpointed into the shared folder, so the model's inputs
+    do not depend on recomputing the joins after a lost executor.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key in _SAVED_MODELS:
-        return _SAVED_MODELS[key]
     dataset, split = _split(spark, folder)
     dataset = dataset.checkpoint()
     split = split.checkpoint()
-    model = learning.fit_late_delivery_model(dataset, split)
-    path = run_dir(spark, "late-delivery-model")
-    model.write().save(path)
-    _SAVED_MODELS[key] = (path, dataset, split)
-    return _SAVED_MODELS[key]
+    path = path or run_dir(spark, "late-delivery-model")
+    learning.fit_late_delivery_model(dataset, split).write().save(path)
+    return path, dataset, split
 
 
-def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit the late-delivery model on the train split, save it, and score the test rows.
 
     The test-set evaluation (rows, positives, ROC area, precision, recall) is
     written next to the saved model as ``<model>-metrics``.
     """
-    path, dataset, split = train_late_delivery_model(spark, folder)
+    path, dataset, split = train_late_delivery_model(spark, folder, path)
     predictions = learning.test_predictions(PipelineModel.load(path), dataset, split)
     learning.evaluate(predictions).write.mode("overwrite").parquet(f"{path}-metrics")
     return predictions
 
 
-def late_delivery_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score orders still in transit with the saved late-delivery model."""
-    path, dataset, _ = train_late_delivery_model(spark, folder)
-    return learning.in_transit_scores(PipelineModel.load(path), dataset)
+def late_delivery_scoring(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Score the orders now in transit with the model saved at ``path``, or with a new one if none is named."""
+    path = path or train_late_delivery_model(spark, folder)[0]
+    return learning.in_transit_scores(PipelineModel.load(path), _dataset(spark, folder))
 
 
 def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Test rows, positives, ROC area, precision and recall of the saved model."""
+    """Test rows, positives, ROC area, precision and recall of a model fitted on the train split."""
     path, dataset, split = train_late_delivery_model(spark, folder)
     predictions = learning.test_predictions(PipelineModel.load(path), dataset, split).checkpoint()
     return learning.evaluate(predictions)

@@ -35,7 +35,7 @@ def write_clustered(spark: SparkSession, frames: dict[str, DataFrame], root: str
         df = frames[name]
         if name == "shop_orders":
             df = df.withColumn(PURCHASE_MONTH,
-                               F.date_format("order_purchase_timestamp", "yyyy-MM"))
+                               F.substring(F.col("order_purchase_timestamp").cast("string"), 1, 7))
         writer = (df.repartition(buckets, "order_id").write.mode("overwrite")
                   .format("parquet").option("path", os.path.join(root, name))
                   .bucketBy(buckets, "order_id").sortBy("order_id"))
@@ -71,8 +71,8 @@ def clustered_layout(spark: SparkSession, frames: dict[str, DataFrame], root: st
 
 
 def read_clustered(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The bucketed order tables written by :func:`write_clustered`, by name."""
-    return {name: spark.table(f"{database}.{name}") for name in ORDER_TABLES}
+    """The bucketed order tables written by :func:`write_clustered`, by name and with their own columns."""
+    return {name: spark.table(f"{database}.{name}").drop(PURCHASE_MONTH) for name in ORDER_TABLES}
 
 
 def write_dataset_snapshot(dataset: DataFrame, folder: str) -> str:
@@ -81,11 +81,11 @@ def write_dataset_snapshot(dataset: DataFrame, folder: str) -> str:
     Each write goes to a fresh version folder, and the ``_CURRENT`` pointer
     file is replaced only after the write has committed, so a rewrite
     replaces the whole earlier content and readers never see a partial one.
-    Rows are sorted by partition within each task so a task holds one open
-    file at a time.
+    Rows are gathered by month before the write, in pieces of bounded size, so
+    a month gets a few full files rather than one from every task.
     """
     version = os.path.join(folder, f"v-{uuid.uuid4().hex[:12]}")
-    (dataset.sortWithinPartitions("purchase_year", "purchase_month")
+    (dataset.hint("rebalance", "purchase_year", "purchase_month")
      .write.mode("error").partitionBy("purchase_year", "purchase_month").parquet(version))
     spark = dataset.sparkSession
     spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(

@@ -1,103 +1,92 @@
-"""Keep a stored order dataset current as item and payment rows arrive in batches.
-
-Everything is stored split into hash buckets of ``order_id``: the dataset
-itself, its order-and-customer base (the columns that do not depend on items
-or payments), and every received item and payment row (under
-``batch=<n>/bucket=<b>``).  A batch is first recorded under its own id,
-overwriting that id's folder so a rerun records the same rows.  The dataset
-rows of the orders it touches are then recomputed from the base rows and
-all received rows of the affected buckets only (partition pruning on
-``bucket``), and those buckets are rewritten: their untouched rows plus the
-recomputed ones are staged, then swapped in with a dynamic partition
-overwrite.  Other buckets are never read or written, so a batch costs what
-its buckets hold, not what the whole history holds.  Because rows are
-recomputed from everything received, replaying any batch (after a stop, or
-out of order) rewrites the same rows and yields the same table.
+"""Keep an order dataset current as item and payment rows arrive in batches.
+
+Every batch writes only folders of its own: the rows it brought, filed by the
+purchase month of their order, and the dataset rows of the orders it touches,
+recomputed from all rows received so far.  Reading takes each order's row that
+rests on the most received rows.  A stop at any point therefore loses nothing
+that was there before, and running the batch again completes it.  A batch reads
+the months its orders fall in and no others.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.plans.dataset import DATASET_COLUMNS, attach_rollups, order_customer_base
 
-BUCKET = "bucket"
 BATCH = "batch"
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+MONTH = "month"
+RECEIVED = "rows_received"
 
 
 class IncrementalDataset:
     """A stored order dataset under ``root`` maintained by per-batch merges."""
 
     def __init__(self, spark: SparkSession, root: str, orders: DataFrame, customers: DataFrame,
-                 item_schema: T.StructType, payment_schema: T.StructType, buckets: int = 64):
+                 item_schema: T.StructType, payment_schema: T.StructType):
         self.spark = spark
-        self.root = root
         self.orders = orders
         self.customers = customers
-        self.item_schema = item_schema
-        self.payment_schema = payment_schema
-        self.buckets = buckets
+        self.schemas = {"order_items": item_schema, "order_payments": payment_schema}
         self.table = os.path.join(root, "dataset")
         self.base = os.path.join(root, "base")
-        self.items_dir = os.path.join(root, "received", "order_items")
-        self.payments_dir = os.path.join(root, "received", "order_payments")
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, _bucket(self.buckets))
+        self.received = os.path.join(root, "received")
 
     def initialize(self) -> None:
-        """Store the base rows and the dataset as it is before any item or payment."""
-        (self._bucketed(order_customer_base(self.orders, self.customers))
-         .write.mode("error").partitionBy(BUCKET).parquet(self.base))
-        base = self.spark.read.parquet(self.base).drop(BUCKET)
-        no_items = self.spark.createDataFrame([], self.item_schema)
-        no_payments = self.spark.createDataFrame([], self.payment_schema)
-        (self._bucketed(attach_rollups(base, no_items, no_payments))
-         .write.mode("error").partitionBy(BUCKET).parquet(self.table))
-
-    def _received(self, folder: str, schema: T.StructType, affected: list[int]) -> DataFrame:
-        try:
-            rows = self.spark.read.parquet(folder)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return rows.where(F.col(BUCKET).isin(affected)).select(*schema.fieldNames())
+        """Store the order-and-customer columns by purchase month, and the dataset before any batch.
+
+        Repeated rows of an order are filed together under its first month; 0 stands for no purchase time.
+        """
+        month = F.coalesce(F.min(F.col("purchase_year") * 100 + F.col("purchase_month"))
+                           .over(Window.partitionBy("order_id")), F.lit(0)).cast("int")
+        (order_customer_base(self.orders, self.customers).withColumn(MONTH, month)
+         .hint("rebalance", MONTH).write.mode("error").partitionBy(MONTH).parquet(self.base))
+        nothing = [self.spark.createDataFrame([], s) for s in self.schemas.values()]
+        first = attach_rollups(self.spark.read.parquet(self.base).drop(MONTH), *nothing)
+        (first.withColumn(RECEIVED, F.lit(0).cast("long")).write.mode("error")
+         .parquet(os.path.join(self.table, f"{BATCH}=-1")))
+
+    def _record(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """File a batch's rows under its id, by the month of their order (none for unknown orders)."""
+        months = self.spark.read.parquet(self.base).select("order_id", MONTH).distinct()
+        (rows.join(months, "order_id", "left").select(*self.schemas[name].fieldNames(), MONTH)
+         .hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH)
+         .parquet(os.path.join(self.received, name, f"{BATCH}={batch_id}")))
+
+    def rows_received(self, name: str) -> DataFrame:
+        """All rows received so far, with their batch and month."""
+        schema = T.StructType([*self.schemas[name].fields, T.StructField(BATCH, T.IntegerType()),
+                               T.StructField(MONTH, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(os.path.join(self.received, name))
 
     def apply_batch(self, batch_id: int, items: DataFrame, payments: DataFrame) -> None:
-        """Record one batch and merge the recomputed rows of the orders it touches."""
-        for rows, folder in ((items, self.items_dir), (payments, self.payments_dir)):
-            (self._bucketed(rows).write.mode("overwrite").partitionBy(BUCKET)
-             .parquet(os.path.join(folder, f"{BATCH}={batch_id}")))
-        touched = (items.select("order_id").unionByName(payments.select("order_id"))
-                   .where(F.col("order_id").isNotNull()).distinct())
-        # At most ``buckets`` small integers: the partitions this batch rewrites.
-        affected = [r[0] for r in touched.select(_bucket(self.buckets)).distinct().collect()]
-        if not affected:
-            return
-        base = (self.spark.read.parquet(self.base).where(F.col(BUCKET).isin(affected))
-                .drop(BUCKET).join(touched, "order_id", "left_semi"))
-        fresh = attach_rollups(
-            base,
-            self._received(self.items_dir, self.item_schema, affected)
-            .join(touched, "order_id", "left_semi"),
-            self._received(self.payments_dir, self.payment_schema, affected)
-            .join(touched, "order_id", "left_semi"))
-        kept = (self.spark.read.parquet(self.table).where(F.col(BUCKET).isin(affected))
-                .join(touched, "order_id", "left_anti").select(*DATASET_COLUMNS))
-        stage = os.path.join(self.root, "_staging", f"{batch_id}-{uuid.uuid4().hex[:8]}")
-        (self._bucketed(kept.unionByName(fresh)).write.mode("error")
-         .partitionBy(BUCKET).parquet(stage))
-        (self.spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.table))
+        """Record one batch and write the dataset rows of the orders it touches."""
+        for name, rows in (("order_items", items), ("order_payments", payments)):
+            self._record(name, rows, batch_id)
+        everything = {name: self.rows_received(name) for name in self.schemas}
+        touched = None
+        for rows in everything.values():
+            own = rows.where((F.col(BATCH) == batch_id) & F.col(MONTH).isNotNull()).select("order_id", MONTH)
+            touched = own if touched is None else touched.unionByName(own)
+        touched = touched.distinct()
+        # One small number per purchase month that the batch touches.
+        months = [r[0] for r in touched.select(MONTH).distinct().collect()]
+        ids = touched.select("order_id")
+        of_touched = [rows.where(F.col(MONTH).isin(months)).drop(BATCH, MONTH).join(ids, "order_id", "left_semi")
+                      for rows in everything.values()]
+        base = (self.spark.read.parquet(self.base).where(F.col(MONTH).isin(months)).drop(MONTH)
+                .join(ids, "order_id", "left_semi"))
+        counts = (of_touched[0].select("order_id").unionByName(of_touched[1].select("order_id"))
+                  .groupBy("order_id").agg(F.count(F.lit(1)).alias(RECEIVED)))
+        (attach_rollups(base, *of_touched).join(counts, "order_id").write.mode("overwrite")
+         .parquet(os.path.join(self.table, f"{BATCH}={batch_id}")))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table).select(*DATASET_COLUMNS)
+        """The current dataset: each order as it was written with the most received rows."""
+        newest = Window.partitionBy("order_id").orderBy(F.desc(RECEIVED), F.desc(BATCH))
+        return (self.spark.read.parquet(self.table).withColumn("place", F.rank().over(newest))
+                .where("place = 1").select(*DATASET_COLUMNS))

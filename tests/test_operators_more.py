@@ -6,6 +6,8 @@ Rows are small and made up for the test, apart from the sample-table checks.
 import collections
 import datetime as dt
 import os
+
+import pytest
 import unicodedata
 
 from pyspark.sql import functions as F
@@ -138,7 +140,7 @@ def test_incremental_merge_matches_full_dataset(spark, data_root, tmp_path):
     root = os.path.join(data_root, "odd")
     t = tables(spark, root)
     state = IncrementalDataset(spark, str(tmp_path), t.shop_orders, t.customers,
-                               t.order_items.schema, t.order_payments.schema, buckets=4)
+                               t.order_items.schema, t.order_payments.schema)
     state.initialize()
     items = t.order_items.withColumn("_h", F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(3)))
     pays = t.order_payments.withColumn("_h", F.pmod(F.xxhash64("order_id"), F.lit(3)))
@@ -152,6 +154,64 @@ def test_incremental_merge_matches_full_dataset(spark, data_root, tmp_path):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
+def test_a_stopped_batch_loses_nothing_and_reads_only_its_months(spark, data_root, tmp_path, monkeypatch):
+    t = tables(spark, os.path.join(data_root, "sf0.001"))
+    state = IncrementalDataset(spark, str(tmp_path), t.shop_orders, t.customers,
+                               t.order_items.schema, t.order_payments.schema)
+    state.initialize()
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    state.apply_batch(0, t.order_items.where(half), t.order_payments.where(half))
+    before = state.read().count()
+    with monkeypatch.context() as stop:
+        import marketlens.streaming.merge as merge
+        stop.setattr(merge, "attach_rollups", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            state.apply_batch(1, t.order_items.where(~half), t.order_payments.where(~half))
+    assert state.read().count() == before
+    state.apply_batch(1, t.order_items.where(~half), t.order_payments.where(~half))
+    full = ml_order_dataset(t.shop_orders, t.customers, t.order_items, t.order_payments)
+    assert state.read().exceptAll(full).count() == 0 and full.exceptAll(state.read()).count() == 0
+
+
+def test_new_orders_are_scored_and_states_are_not_limited(spark, data_root, tmp_path):
+    """The state codes are made up: three characters, several hundred of them."""
+    from marketlens import jobs
+    source, folder = os.path.join(data_root, "sf0.01"), str(tmp_path)
+    t = tables(spark, source)
+    state = F.concat(F.col("customer_state"), F.pmod(F.xxhash64("customer_id"), F.lit(20)).cast("string"))
+    (t.customers.withColumn("customer_state", state).write.parquet(f"{folder}/customers.parquet"))
+    for name in ("order_items", "order_payments"):
+        t[name].write.parquet(f"{folder}/{name}.parquet")
+    open_orders = F.col("order_delivered_customer_date").isNull()
+    early = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    t.shop_orders.where(~open_orders | early).write.parquet(f"{folder}/shop_orders.parquet")
+    path, *_ = jobs.train_late_delivery_model(spark, folder)
+    assert spark.read.parquet(f"{folder}/customers.parquet").select("customer_state").distinct().count() > 64
+    first = jobs.late_delivery_scoring(spark, folder, path).count()
+    t.shop_orders.where(open_orders & ~early).write.mode("append").parquet(f"{folder}/shop_orders.parquet")
+    scored = jobs.late_delivery_scoring(spark, folder, path)
+    in_transit = jobs.ml_order_dataset(spark, folder).where("is_late is null").count()
+    assert first < scored.count() == in_transit
+
+
+@pytest.mark.parametrize("text, whole", [("1.00000000001", None), ("1e-20", None), ("12.50e1", 125), ("1200e-2", 12),
+                                         ("007.000", 7), ("0e-9", 0), ("-3", -3)])
+def test_integers_lose_no_fraction(spark, text, whole):
+    from marketlens.functions.conform import coerce_integer
+    got = spark.createDataFrame([(text,)], "t string").select(coerce_integer(F.col("t"), "t").alias("n"))
+    if whole is None:
+        with pytest.raises(Exception, match="not a whole number"):
+            got.collect()
+    else:
+        assert got.first()["n"] == whole
+
+
+def test_money_is_rounded_once(spark):
+    from marketlens.functions.conform import conform_decimal
+    df = spark.createDataFrame([("0.00499999999996",), ("0.005",), ("-0.005",)], "t string")
+    assert [str(r[0]) for r in df.select(conform_decimal(F.col("t"), "t", 12, 2)).collect()] == ["0.00", "0.01", "-0.01"]
+
+
 def test_split_is_stratified_and_stable(spark, data_root):
     t = tables(spark, os.path.join(data_root, "sf0.01"))
     ds = ml_order_dataset(t.shop_orders, t.customers, t.order_items, t.order_payments)
