@@ -146,6 +146,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return settled(linked.mapInArrow(write, "path string, records long"), "archives")
 
 
+def _one_per_task(archives: DataFrame) -> DataFrame:
+    """The archives' paths, each in a partition of its own: the rows are tiny, the work behind them is not."""
+    paths = archives.select("path")
+    return paths.repartition(max(1, paths.count()))
+
+
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite each archive of ``path`` with one gzip member per record and a sidecar index beside it.
 
@@ -171,8 +177,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         at, records = at + len(member), records + 1
                 yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records]})
 
-    spread = archives.select("path").repartition(F.col("path"))
-    return settled(spread.mapInArrow(rewrite, "path string, records long"), "normal-archives")
+    return settled(_one_per_task(archives).mapInArrow(rewrite, "path string, records long"), "normal-archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -202,9 +207,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     schema = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_digest", pa.string()),
                         ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-    spread = archives.select("path").repartition(F.col("path"))
-    return spread.mapInArrow(read, "id long, url string, record_type string, refers_to long, "
-                                   "payload_digest string, payload_bytes long, payload binary")
+    return _one_per_task(archives).mapInArrow(
+        read, "id long, url string, record_type string, refers_to long, payload_digest string, "
+              "payload_bytes long, payload binary")
 
 
 def _number(urn: str | None) -> int | None:
