@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.model import LOAD_ORDER, TABLES
 from marketlens.operators import joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
-from marketlens.plans import layout, learning, rebuild, reports
+from marketlens.plans import layout, learning, monitoring, rebuild, reports
 from marketlens.plans.validation import validate
 from marketlens.plans.validation import validation_report as _validation_report
 from marketlens.session import run_dir
@@ -473,6 +473,36 @@ def sql_query(spark: SparkSession, folder: str, sql: str = LATE_SHARE_BY_STATE_Q
     return spark.sql(sql)
 
 
+# ---------------------------------------------------------------- monitoring
+
+def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, revenue, late share, dispatch delay and review score of each seller."""
+    t = tables(spark, folder)
+    return monitoring.seller_delivery_scorecard(t.order_items, t.shop_orders, t.order_reviews)
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean, null share and zero share of each model feature."""
+    return monitoring.feature_drift_by_month(_dataset(spark, folder))
+
+
+def review_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of reviews with text and message lengths, per score."""
+    return monitoring.review_text_profile(tables(spark, folder).order_reviews)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who buy again, by months since."""
+    t = tables(spark, folder)
+    return monitoring.customer_cohort_retention(t.shop_orders, t.customers)
+
+
+def delivery_promise_by_lane(spark: SparkSession, folder: str) -> DataFrame:
+    """Days to promise on each route so that nine in ten deliveries arrive in time."""
+    t = tables(spark, folder)
+    return monitoring.delivery_promise_by_lane(t.order_items, t.shop_orders, t.customers, t.sellers)
+
+
 # ---------------------------------------------------------------- late-delivery model
 
 def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
