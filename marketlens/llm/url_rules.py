@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.shared import join_spread
+from marketlens.llm.shared import join_spread, settled
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Query parameters that name where a visitor came from, not what the page shows.
@@ -76,7 +76,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col:
     judged = (pages.select(F.struct("*").alias("row"), url.alias("url"), url_host(url).alias("host"),
                            url_path(url).alias("path"))
               .withColumn("own", longest_rule(F.col("host"), F.col("path"), rules)))
-    links = page_links(pages, url_col, html_col)
+    # Stored, as the components read their edges several times and the pages' html is large.
+    links = settled(page_links(pages, url_col, html_col).where("url <> alias"), "page-links")
     groups = connected_components(links, "url", "alias").withColumnRenamed("node", "url")
     own = longest_rule(url_host(F.col("url")), url_path(F.col("url")), rules)["verdict"]
     verdicts = (groups.withColumn("own", own).groupBy("component")
