@@ -61,9 +61,13 @@ def _has_digit(token: str) -> bool:
 
 
 def _free_candidates(text: str, known: list[Span]) -> Iterator[re.Match]:
-    """Long runs of secret-like characters that no known secret overlaps."""
+    """Long runs of secret-like characters that no known secret overlaps; ``known`` is sorted by start."""
+    at, reached = 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in known):
+        while at < len(known) and known[at][0] < m.end():
+            reached = max(reached, known[at][2])
+            at += 1
+        if reached <= m.start():
             yield m
 
 
