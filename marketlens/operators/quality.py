@@ -134,7 +134,9 @@ def orphan_report(frames: dict[str, DataFrame],
         for child, checks in by_child.items()])
     if not null_is_orphan:
         tagged = tagged.where(F.col("_key").isNotNull())
-    per_key = tagged.groupBy("_check", "_pid", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    # One count per check on each (parent, key): the join below then needs no shuffle of its own.
+    per_key = tagged.groupBy("_pid", "_key").agg(*[
+        F.count_if(F.col("_check") == pos).alias(f"n{pos}") for pos in range(len(specs))])
     parent_keys = _union([
         frames[parent].select(F.lit(parent_id[(parent, column)]).alias("_pid"),
                               F.col(column).cast("string").alias("_key"),
@@ -145,8 +147,8 @@ def orphan_report(frames: dict[str, DataFrame],
     orphans = (per_key.join(parent_keys, ["_pid", "_key"], "left")
                .where(F.col("_has_parent").isNull()))
     sums = orphans.agg(*[
-        F.coalesce(F.sum(F.when(F.col("_check") == pos, F.col("_n"))), F.lit(0))
-        .cast("bigint").alias(f"n{pos}") for pos in range(len(specs))])
+        F.coalesce(F.sum(f"n{pos}"), F.lit(0)).cast("bigint").alias(f"n{pos}")
+        for pos in range(len(specs))])
     report = sums.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("name"), F.col(f"n{pos}").alias("n"), F.lit(pos).alias("_pos"))
         for pos, (name, _, _, _, _) in enumerate(specs)])))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.quality import in_listed_order
-from marketlens.session import sql_string
+from marketlens.session import read_if_stored, sql_string
 from marketlens.plans.dataset import DATASET_COLUMNS, ITEM_MEASURES, PAYMENT_MEASURES
 
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -78,9 +78,10 @@ def read_clustered(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 def write_dataset_snapshot(dataset: DataFrame, folder: str) -> str:
     """Write the dataset split by (purchase_year, purchase_month) into a new version folder.
 
-    Each write goes to a fresh version folder, and the ``_CURRENT`` pointer
-    file is replaced only after the write has committed, so a rewrite
-    replaces the whole earlier content and readers never see a partial one.
+    Each write goes to a fresh version folder.  Once it has committed, a row with
+    the next number is added to the ``_CURRENT`` list, so a rewrite replaces the
+    whole earlier content, readers never see a partial one, and a stop at any
+    moment leaves the earlier version published.
     Rows are gathered by month before the write, in pieces of bounded size, so
     a month gets a few full files rather than one from every task.
     """
@@ -88,14 +89,16 @@ def write_dataset_snapshot(dataset: DataFrame, folder: str) -> str:
     (dataset.hint("rebalance", "purchase_year", "purchase_month")
      .write.mode("error").partitionBy("purchase_year", "purchase_month").parquet(version))
     spark = dataset.sparkSession
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(
-        os.path.join(folder, "_CURRENT"))
+    pointers = os.path.join(folder, "_CURRENT")
+    earlier = read_if_stored(spark, pointers)
+    number = 1 if earlier is None else earlier.agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(version, number)], "version string, number bigint").write.mode("append").parquet(pointers)
     return version
 
 
 def read_dataset_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The published snapshot, with the dataset's column order and types."""
-    version = spark.read.parquet(os.path.join(folder, "_CURRENT")).collect()[0]["version"]
+    version = spark.read.parquet(os.path.join(folder, "_CURRENT")).agg(F.max_by("version", "number")).first()[0]
     stored = spark.read.parquet(version)
     types = dict(ITEM_MEASURES + PAYMENT_MEASURES)
     types.update({"purchase_year": "int", "purchase_month": "int"})

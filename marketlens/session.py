@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,6 +37,16 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "marketlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet; other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 # Target bytes per shuffle partition and per input split: large enough that
 # task overhead stays small, small enough that a partition fits in memory.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024

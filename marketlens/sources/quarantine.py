@@ -10,8 +10,9 @@ first reason that applies, in this order:
 * ``check``: a review score outside 1..5.
 
 Copies are collapsed by one aggregate over all columns (partial per task,
-so a hot group of copies costs one partial row per task), key conflicts are
-counted per key and joined back, and orphans are found with a left join to
+so a hot group of copies costs one partial row per task).  Keys of distinct
+rows are found by comparing row digests, also partially per task, so only the
+few conflicting keys are joined back, and orphans are found with a left join to
 the parent's published keys.  The classified rows are staged once; the
 published table and the quarantine rows are both written from that stage.
 """
@@ -33,24 +34,37 @@ COPIES = "_copies"
 REASON = "_reason"
 
 
+def conflicting_keys(df: DataFrame, key: list[str]) -> DataFrame:
+    """Key values whose rows aren't all equal; only digests of the rows are moved.
+
+    Rows are told apart by two 64-bit hashes of their values and of which are null.
+    """
+    row = [*[F.col(c) for c in df.columns], *[F.isnull(c) for c in df.columns]]
+    marks = df.select(*key, F.xxhash64(*row).alias("_a"), F.xxhash64(F.lit(1), *row).alias("_b"))
+    return (marks.groupBy(*key).agg(*[f(c).alias(f"{c}{i}") for c in ("_a", "_b")
+                                      for i, f in enumerate((F.min, F.max))])
+            .where("_a0 <> _a1 or _b0 <> _b1").select(*key))
+
+
 def classify(table: Table, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct row: its copies and the reason it is set aside (or null)."""
+    """One row per distinct row: its copies and the reason it is set aside (or null).
+
+    Every table that ``table`` refers to must be among ``parents``.
+    """
     cols = df.columns
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
     key = [c for c in table.primary_key if c != table.generated_key]
     conflict = F.lit(False)
     if key:
-        per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct_per_key"))
-        cond = [rows[c].eqNullSafe(per_key[c]) for c in key]
-        rows = rows.join(per_key, cond, "left").select(rows["*"], "_distinct_per_key")
-        conflict = F.col("_distinct_per_key") > 1
+        several = conflicting_keys(df, key).select(*[F.col(c).alias(f"_{c}") for c in key],
+                                                   F.lit(True).alias("_conflict"))
+        rows = rows.join(several, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left")
+        conflict = F.col("_conflict").isNotNull()
     not_null = [c for c in table.not_null if c in cols]
     missing = any_null(not_null) if not_null else F.lit(False)
     orphan = F.lit(False)
     for i, fk in enumerate(table.foreign_keys):
-        parent = parents.get(fk.parent)
-        if parent is None:
-            continue
+        parent = parents[fk.parent]
         flag = f"_parent_{i}"
         # Published parents have unique, non-null keys, so this join never multiplies rows.
         keys = parent.select(F.col(fk.parent_column).alias(fk.column), F.lit(True).alias(flag))

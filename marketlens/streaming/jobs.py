@@ -23,13 +23,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.time import late_label
+from marketlens.session import read_if_stored
 
 BATCH = "batch_id"
 
@@ -65,19 +65,16 @@ SNAPSHOTS = "_snapshots"
 
 
 def _current_snapshot(spark: SparkSession, sink: str) -> tuple[str, int] | None:
-    try:
-        row = spark.read.parquet(os.path.join(sink, SNAPSHOTS, "_CURRENT")).collect()[0]
-    except AnalysisException:
+    pointers = read_if_stored(spark, os.path.join(sink, SNAPSHOTS, "_CURRENT"))
+    if pointers is None:
         return None
-    return row["path"], int(row["upto"])
+    path, upto = pointers.agg(F.max_by("path", "upto"), F.max("upto")).first()
+    return path, int(upto)
 
 
 def _log_rows(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame | None:
     """Snapshot rows plus the batches written after it (older folders are pruned)."""
-    try:
-        log = spark.read.parquet(sink)
-    except AnalysisException:
-        log = None
+    log = read_if_stored(spark, sink)
     snap = _current_snapshot(spark, sink)
     if snap is None:
         return log
@@ -105,8 +102,8 @@ def compact_upsert_log(spark: SparkSession, sink: str, keys: list[str],
     """Fold the log into a snapshot so readers stop scanning old batch folders.
 
     The snapshot holds the latest row per key tagged with the newest batch id
-    it covers; it is written to a new folder and then published through a
-    pointer file.  Readers combine it with the batch folders written after it
+    it covers; it is written to a new folder and then published by adding it to
+    a list whose newest entry counts.  Readers combine it with the batch folders written after it
     (older ones are skipped by partition pruning); the stream keeps writing
     batch folders as before.  Old folders are left for the operator to remove.
     """
@@ -120,7 +117,7 @@ def compact_upsert_log(spark: SparkSession, sink: str, keys: list[str],
     latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values],
                   F.lit(upto).cast("int").alias(BATCH)).write.mode("error").parquet(path)
     spark.createDataFrame([(path, int(upto))], "path string, upto bigint") \
-        .write.mode("overwrite").parquet(os.path.join(sink, SNAPSHOTS, "_CURRENT"))
+        .write.mode("append").parquet(os.path.join(sink, SNAPSHOTS, "_CURRENT"))
     return path
 
 

@@ -16,9 +16,11 @@ from marketlens.operators.conformance import (coerce_integer_columns, conform_ty
                                               parse_timestamp_columns)
 from marketlens.operators.keys import surrogate_key
 from marketlens.plans.rebuild import define_feature_views
+from marketlens.session import read_if_stored
 from marketlens.sources.csv import SchemaMismatch, read_csv_inferred, read_csv_typed
 from marketlens.sources.ingest import (ingest_files_resumable, read_resumable_target,
                                        resumable_load_summary)
+from marketlens.sources.quarantine import conflicting_keys
 from marketlens.sources.store import ConstraintViolation, TableStore
 
 REVIEW_HEADER = ("review_id,order_id,review_score,review_comment_title,review_comment_message,"
@@ -100,6 +102,37 @@ def test_typed_csv_binds_by_header_name(spark, tmp_path):
     assert (row["review_id"], row["review_score"], row["review_comment_message"]) == ("r1", 4, "m")
 
 
+@pytest.fixture()
+def mixed_files(tmp_path):
+    """Three review files whose headers name the columns in different orders; one leaves the title out."""
+    cols = REVIEW_HEADER.split(",")
+    orders = [cols, cols[::-1], [c for c in cols if c != "review_comment_title"]]
+    for k, order in enumerate(orders):
+        row = dict(zip(cols, [f"r{k}", f"o{k}", "4", f"title {k}", f"message {k}", "2018-01-07", ""]))
+        write(str(tmp_path / "mixed" / f"part {k}.csv"),
+              ",".join(order) + "\n" + ",".join(row[c] for c in order) + "\n")
+    return str(tmp_path / "mixed")
+
+
+def test_each_file_is_bound_by_its_own_header(spark, mixed_files, tmp_path):
+    expected = [("r0", "o0", "title 0", "message 0"), ("r1", "o1", "title 1", "message 1"),
+                ("r2", "o2", None, "message 2")]
+    columns = ["review_id", "order_id", "review_comment_title", "review_comment_message"]
+    got = read_csv_typed(spark, mixed_files, ORDER_REVIEWS).select(*columns).collect()
+    assert sorted(map(tuple, got)) == expected
+    target = str(tmp_path / "target")
+    assert ingest_files_resumable(spark, mixed_files, target) == 3
+    got = read_resumable_target(spark, target).orderBy("review_row_id").select("review_row_id", *columns)
+    assert [tuple(r) for r in got.collect()] == [(i + 1, *row) for i, row in enumerate(expected)]
+
+
+def test_only_missing_data_counts_as_nothing_stored(spark, tmp_path):
+    assert read_if_stored(spark, str(tmp_path / "nowhere")) is None
+    write(str(tmp_path / "broken" / "part-0.parquet"), "not a Parquet file")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        read_if_stored(spark, str(tmp_path / "broken"))
+
+
 def test_typed_csv_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_typed(spark, str(tmp_path / "missing.csv"), ORDER_REVIEWS)
@@ -168,6 +201,22 @@ def test_refused_append_leaves_table_unchanged(spark, store, tmp_path):
     assert store.read("items").count() == 2
 
 
+def test_foreign_keys_without_stored_parents_must_be_named(spark, store, tmp_path):
+    store.create_empty(ORDER_ITEMS)
+    batch, stage = _items(spark, [("A", 1, "P", "S", "1.00")]), str(tmp_path / "stage")
+    with pytest.raises(ValueError, match="isn't stored"):
+        store.append_checked(ORDER_ITEMS, batch, stage)
+    names = [fk.name for fk in ORDER_ITEMS.foreign_keys]
+    assert store.append_checked(ORDER_ITEMS, batch, stage, unchecked=names) == 1
+
+
+def test_conflicting_keys_ignore_copies(spark):
+    rows = [("A", 1, None, "x"), ("A", 1, None, "x"), ("B", 1, None, "x"), ("B", 1, "x", None),
+            ("C", 1, "x", "y"), (None, 1, "a", "b"), (None, 1, "a", "c")]
+    df = spark.createDataFrame(rows, "k string, n int, a string, b string")
+    assert {r["k"] for r in conflicting_keys(df, ["k", "n"]).collect()} == {"B", None}
+
+
 def test_overwrite_replaces_rows_and_schema(spark, store):
     store.replace("target", spark.createDataFrame([(1, "a")], "x int, y string"))
     store.replace("target", spark.createDataFrame([("k", 2.5)], "z string, w double"))
@@ -205,8 +254,8 @@ def test_resumable_load_stores_each_file_once(spark, tmp_path):
                                    for i in range(4)]
         write(str(csv_dir / f"part-{k}.csv"), "\n".join(lines) + "\n")
     target = str(tmp_path / "target")
-    ingest_files_resumable(spark, str(csv_dir), target, max_commits=1)
-    ingest_files_resumable(spark, str(csv_dir), target, max_commits=1)
+    ingest_files_resumable(spark, str(csv_dir), target, files_per_commit=1, max_commits=1)
+    ingest_files_resumable(spark, str(csv_dir), target, files_per_commit=1, max_commits=1)
     total = ingest_files_resumable(spark, str(csv_dir), target)
     total = ingest_files_resumable(spark, str(csv_dir), target)
     summary = resumable_load_summary(spark, target, total).collect()[0]
