@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +78,8 @@ def classify(table: Table, df: DataFrame, parents: dict[str, DataFrame]) -> Data
 
 
 def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[str, DataFrame],
-              out_root: str) -> tuple[str, str]:
-    """Classify one table, then publish its clean rows and set the rest aside."""
+              out_root: str, later: ThreadPoolExecutor) -> tuple[str, str, T.StructType, Future]:
+    """Classify one table and publish its clean rows; the rest is set aside through ``later``."""
     stage = os.path.join(out_root, "_staging", f"{table.name}-{uuid.uuid4().hex[:8]}")
     classified = classify(table, raw, parents)
     classified.write.mode("error").parquet(stage)
@@ -95,17 +95,11 @@ def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[s
         F.lit(table.source).alias("table_name"), F.col(REASON).alias("reason"),
         F.lit(1).cast("bigint").alias("occurrences"), row_json.alias("row"))
     set_aside = repeats.unionByName(refused)
-    # Both writes read the finished stage and nothing else, so they run side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [
-            pool.submit(staged.where(F.col(REASON).isNull()).select(*data_cols)
-                        .write.mode("overwrite").parquet, target),
-            pool.submit(set_aside.write.mode("overwrite").parquet,
-                        os.path.join(out_root, "quarantine", f"table={table.source}")),
-        ]
-        for w in writes:
-            w.result()
-    return stage, target, classified.schema
+    # No table reads what others set aside, so the next ones needn't wait for this write.
+    aside = later.submit(set_aside.write.mode("overwrite").parquet,
+                         os.path.join(out_root, "quarantine", f"table={table.source}"))
+    staged.where(F.col(REASON).isNull()).select(*data_cols).write.mode("overwrite").parquet(target)
+    return stage, target, classified.schema, aside
 
 
 def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
@@ -118,15 +112,20 @@ def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root:
     """
     published: dict[str, DataFrame] = {}
     stages: dict[str, tuple[str, T.StructType]] = {}
-    for level in dependency_levels(tables):
-        with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            futures = {t.name: pool.submit(_load_one, spark, t, frames[t.name], dict(published),
-                                           out_root) for t in level}
-            for name, fut in futures.items():
-                stage, target, schema = fut.result()
-                stages[name] = (stage, schema)
-                data = T.StructType([f for f in schema.fields if f.name not in (COPIES, REASON)])
-                published[name] = spark.read.schema(data).parquet(target)
+    asides: list[Future] = []
+    with ThreadPoolExecutor(max_workers=len(tables)) as later:
+        for level in dependency_levels(tables):
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                futures = {t.name: pool.submit(_load_one, spark, t, frames[t.name], dict(published),
+                                               out_root, later) for t in level}
+                for name, fut in futures.items():
+                    stage, target, schema, aside = fut.result()
+                    stages[name] = (stage, schema)
+                    asides.append(aside)
+                    data = T.StructType([f for f in schema.fields if f.name not in (COPIES, REASON)])
+                    published[name] = spark.read.schema(data).parquet(target)
+        for aside in asides:
+            aside.result()
     summary = []
     for table in tables:
         stage, schema = stages[table.name]
