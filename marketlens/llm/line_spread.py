@@ -36,15 +36,14 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_shared_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source",
-                        min_sites: int = 10, max_lost: float = 0.5) -> DataFrame:
+                        min_sites: int = 10) -> DataFrame:
     """``(row, text, n_lines, n_removed)``: each document without the lines that many sites share.
 
     Lines are compared without the spaces around them; blank lines stay.  A
-    text that would lose more than ``max_lost`` of its characters is a copy of
-    a widely shared document rather than a page with boilerplate, and is left
-    whole for document-level deduplication.  A null site counts as one site; a
-    null text stays null and has no lines.  ``row`` holds the document's
-    columns as they were.
+    text of which nothing but blank lines would remain is a copy of a widely
+    shared document, and is left whole for document-level deduplication.  A
+    null site counts as one site; a null text stays null and has no lines.
+    ``row`` holds the document's columns as they were.
     """
     named = docs.select(F.struct("*").alias("row"), F.md5(F.col(text_col)).alias("key"),
                         F.col(text_col).alias("text"),
@@ -59,7 +58,7 @@ def remove_shared_lines(docs: DataFrame, text_col: str = "text", site_col: str =
     cleaned = (join_spread(named, found, "key", "left").withColumn("lines", lines)
                .withColumn("kept", F.when(F.col("shared").isNull(), F.col("lines")).otherwise(kept))
                .withColumn("rest", F.array_join("kept", "\n")))
-    whole = F.length("rest") < (1 - max_lost) * F.length("text")
+    whole = F.forall("kept", lambda x: F.trim(x) == "")
     return cleaned.select(
         "row", F.when(whole, F.col("text")).otherwise(F.col("rest")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),

@@ -201,6 +201,15 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert found[40].text is None and found[41].text == ""
 
 
+def test_shared_lines_go_whatever_their_share(spark):
+    """A long passage on twelve sites leaves the short texts around it, and nothing but the passage stays whole."""
+    passage = "\n".join(prose(20, 2000 + i).replace("\n", " ") for i in range(5))
+    rows = [(i, f"own line {i}\n{passage}\n", f"s{i}") for i in range(12)] + [(20, f"\n{passage}\n ", "s1")]
+    found = {r.row.doc_id: (r.text, r.n_lines, r.n_removed) for r in
+             line_spread.remove_shared_lines(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert found == {i: (f"own line {i}\n", 7, 5) for i in range(12)} | {20: (rows[12][1], 7, 0)}
+
+
 def test_quality_model_separates_junk(spark):
     good = [(i, prose(80, i).capitalize(), 1) for i in range(60)]
     junk = [(100 + i, " ".join(f"{w}$$$" for w in prose(60, i).split()), 0) for i in range(12)]
