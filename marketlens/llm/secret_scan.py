@@ -3,12 +3,15 @@
 Two Markov models give the chance of each character after the one before: one
 learned from secrets that the patterns find, the other from the corpus's
 ordinary long words and identifiers.  A string that the first explains much
-better is reported as well.
+better is reported as well.  Strings are dealt into parts by a hash, and those
+of a part are judged by models learned from the other parts, so that no string
+vouches for itself.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +29,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
 KINDS = ("assign", "access", "hex", "random")
 
-# What a secret can consist of; a candidate is a run of these with a digit in it.
+# What a secret can consist of; a candidate is a run of these.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIN_GAIN = 8.0
 # How many sightings the fall-back counts for.
 BACK_OFF = 10
+# The chance that a secret's next character is any letter or digit, whatever known secrets look like.
+ANY_NEXT = 0.5
+PARTS = 8
 _CODES = np.full(128, len(ALPHABET), np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 _SIZE = len(ALPHABET) + 1
@@ -56,10 +62,29 @@ def transitions(token: str) -> np.ndarray:
 
 
 def _has_digit(token: str) -> bool:
-    """Strings with a digit may be secrets; those without are what ordinary strings are learned from."""
+    """Strings with a digit are often secrets; ordinary strings are learned from those without."""
     return any(c.isdigit() for c in token)
 
 
+def _part(token: str) -> int:
+    """The part that a string belongs to, in capitals or not."""
+    return zlib.crc32(token.lower().encode("ascii")) % PARTS
+
+
+def looks_random(token: str, gains: np.ndarray) -> bool:
+    """Whether the secrets' model explains ``token`` much better; ``gains`` has a row per part.
+
+    Without a digit, each pair counts once, as rules of dashes are not random,
+    and a string in capitals is judged by its small letters, as words in
+    capitals are rare.
+    """
+    if _has_digit(token):
+        pairs = transitions(token)
+    else:
+        pairs = np.unique(transitions(token.lower() if token.isupper() else token))
+    return gains[_part(token)][pairs].sum() >= MIN_GAIN
+
+
 def _free_candidates(text: str, known: list[Span]) -> Iterator[re.Match]:
     """Long runs of secret-like characters that no known secret overlaps; ``known`` is sorted by start."""
     at, reached = 0, 0
@@ -72,10 +97,10 @@ def _free_candidates(text: str, known: list[Span]) -> Iterator[re.Match]:
 
 
 def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Character pairs over all documents, in ordinary strings (row 0) and in known secrets (row 1)."""
+    """Per part, the character pairs in ordinary strings (row 0) and in known secrets (row 1) of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, _SIZE * _SIZE), np.int64)
+        seen = np.zeros((PARTS, 2, _SIZE * _SIZE), np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 if not text:
@@ -83,34 +108,35 @@ def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                 known = known_secrets(text)
                 for start, kind, end in known:
                     token = text[start:end]
-                    token = ASSIGNED.match(token)[2] if kind == 0 else token
-                    np.add.at(seen[1], transitions(token.replace(".", "_")), 1)
+                    token = (ASSIGNED.match(token)[2] if kind == 0 else token).replace(".", "_")
+                    np.add.at(seen[_part(token), 1], transitions(token), 1)
                 for m in _free_candidates(text, known):
                     if not _has_digit(m[0]):
-                        np.add.at(seen[0], transitions(m[0]), 1)
-        kind, pair = np.nonzero(seen)
-        yield pa.record_batch({"kind": pa.array(kind.astype(np.int32)), "pair": pa.array(pair.astype(np.int32)),
-                               "n": pa.array(seen[kind, pair])})
+                        np.add.at(seen[_part(m[0]), 0], transitions(m[0]), 1)
+        at = np.flatnonzero(seen)
+        yield pa.record_batch({"at": pa.array(at.astype(np.int32)), "n": pa.array(seen.ravel()[at])})
 
-    counted = settled(docs.select(F.col(text_col).cast("string")).mapInArrow(count, "kind int, pair int, n long"),
+    counted = settled(docs.select(F.col(text_col).cast("string")).mapInArrow(count, "at int, n long"),
                       "character-pairs")
-    out = np.zeros((2, _SIZE * _SIZE))
-    for kind, pair, n in counted.groupBy("kind", "pair").agg(F.sum("n")).collect():
-        out[kind, pair] = n
-    return out
+    out = np.zeros(PARTS * 2 * _SIZE * _SIZE)
+    for at, n in counted.groupBy("at").agg(F.sum("n")).collect():
+        out[at] = n
+    return out.reshape(PARTS, 2, _SIZE * _SIZE)
 
 
 def likelihood_gain(counts: np.ndarray) -> np.ndarray:
     """Per character pair, the log-likelihood under secrets minus that under ordinary strings.
 
     Where a model has seen little after a character, it falls back on how
-    common the next character is anywhere.
+    common the next character is anywhere.  Known secrets show only some forms,
+    often just hex digits or capitals, so a secret may also go on with any
+    letter or digit.
     """
     pairs = counts.reshape(2, _SIZE, _SIZE)
     common = pairs.sum(axis=1, keepdims=True) + 1
     common /= common.sum(axis=2, keepdims=True)
-    log = np.log((pairs + BACK_OFF * common) / (pairs.sum(axis=2, keepdims=True) + BACK_OFF))
-    return (log[1] - log[0]).ravel()
+    ordinary, secret = (pairs + BACK_OFF * common) / (pairs.sum(axis=2, keepdims=True) + BACK_OFF)
+    return np.log(((1 - ANY_NEXT) * secret + ANY_NEXT / 62) / ordinary).ravel()
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -119,7 +145,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Spans are sorted by start and then by kind as listed in ``KINDS``.  A null
     text has none.  Known forms are always reported; the models only add.
     """
-    gain = docs.sparkSession.sparkContext.broadcast(likelihood_gain(count_transitions(docs, text_col)))
+    counts = count_transitions(docs, text_col)
+    gains = docs.sparkSession.sparkContext.broadcast(
+        np.array([likelihood_gain(others) for others in counts.sum(axis=0) - counts]))
 
     @F.arrow_udf("array<struct<start: int, kind: string, end: int>>")
     def scan(texts: pa.Array) -> pa.Array:
@@ -127,7 +155,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for text in texts.to_pylist():
             known = known_secrets(text or "")
             more = [(m.start(), 3, m.end()) for m in _free_candidates(text or "", known)
-                    if _has_digit(m[0]) and gain.value[transitions(m[0])].sum() >= MIN_GAIN]
+                    if looks_random(m[0], gains.value)]
             out.append([{"start": s, "kind": KINDS[k], "end": e} for s, k, e in sorted(known + more)])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()),
                                                  ("end", pa.int32())])))

@@ -302,6 +302,23 @@ def test_secrets_known_forms_and_random_strings(spark):
     assert not found[501] and not found[502] and not found[503]
 
 
+def test_secrets_without_digits(spark):
+    """Letters alone can be a secret, also where many documents repeat it; all credentials are made up for the test."""
+    pick = random.Random(12)
+    letters = lambda n: "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=n))
+    rows = [(i, f"token={''.join(pick.choices('0123456789abcdef', k=32))} readable_variable_name_of_{WORDS[i]}")
+            for i in range(150)]
+    often = letters(24)
+    rows += [(200 + i, f"key {letters(20)} end") for i in range(20)] + [(300 + i, f"key {often} end") for i in range(40)]
+    rows += [(400, "-" * 40), (401, "READABLE_VARIABLE_NAME"), (402, "=" * 20)]
+    found = {r.row.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in
+             secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert all([k for k, *_ in found[i]] == ["assign", "hex"] for i in range(150))
+    assert all(found[200 + i] == [("random", 4, 24)] for i in range(20))
+    assert all(found[300 + i] == [("random", 4, 28)] for i in range(40))
+    assert not found[400] and not found[401] and not found[402]
+
+
 def test_empty_tables(spark, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
     assert line_spread.remove_shared_lines(no_docs).count() == 0
