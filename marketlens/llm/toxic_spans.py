@@ -87,23 +87,39 @@ def chain_marginals(own: np.ndarray, chain: np.ndarray, steps: np.ndarray) -> tu
     return ahead, behind, ahead + behind
 
 
-def _near_copies(docs: list[np.ndarray]) -> bool:
-    """Whether most neighbours in a list of feature sets share half of their features or more."""
-    alike = [2 * len(np.intersect1d(a, b, True)) >= len(np.union1d(a, b)) for a, b in zip(docs, docs[1:])]
-    return 2 * sum(alike) > len(alike)
+def _merge_near_copies(found: list[np.ndarray]) -> list[np.ndarray]:
+    """One feature set for each group of texts that share half of their words or more with its longest text."""
+    found = sorted((f for f in found if len(f)), key=lambda f: -np.count_nonzero(f % _FORMS == 0))
+    words = [f[f % _FORMS == 0] for f in found]
+    size = np.array([len(w) for w in words], int)
+    starts = np.cumsum(size) - size
+    flat = np.concatenate(words or [np.arange(0)])
+    free, merged = np.ones(len(found), bool), []
+    for k in range(len(found)):
+        if not free[k]:
+            continue
+        # Texts of less than half the words cannot share enough.
+        end = int(np.searchsorted(-size, -size[k] / 2, "right"))
+        own = np.zeros(BUCKETS, bool)
+        own[words[k]] = True
+        shared = own[flat[starts[k]:starts[end - 1] + size[end - 1]]]
+        both = np.add.reduceat(shared, starts[k:end] - starts[k], dtype=int)
+        group = k + np.flatnonzero(free[k:end] & (3 * both >= size[k] + size[k:end]))
+        free[group] = False
+        merged.append(np.unique(np.concatenate([found[i] for i in group])))
+    return merged
 
 
 def _blamed_features(found: list[np.ndarray], toxic: np.ndarray, covers: int = 2) -> np.ndarray:
     """Features that explain the toxic documents, by greedy cover; true for each one chosen.
 
-    A feature that only near copies of one text share says nothing about toxicity and is passed over.
+    Near copies count once, as what only they share says nothing about toxicity.
     """
-    bad = np.bincount(np.concatenate([f for f, t in zip(found, toxic) if t] or [np.arange(0)]), minlength=BUCKETS)
-    good = np.bincount(np.concatenate([f for f, t in zip(found, toxic) if not t] or [np.arange(0)]), minlength=BUCKETS)
-    n_bad, n_good = max(1, toxic.sum()), max(1, (~toxic).sum())
+    full, clean = (_merge_near_copies([f for f, t in zip(found, toxic) if t == kind]) for kind in (True, False))
+    bad, good = (np.bincount(np.concatenate(sets or [np.arange(0)]), minlength=BUCKETS) for sets in (full, clean))
+    n_bad, n_good = max(1, len(full)), max(1, len(clean))
     least = max(2, 0.005 * n_bad)
     telling = (bad >= least) & (good / n_good <= 0.005 * bad / n_bad)
-    full = [f for f, t in zip(found, toxic) if t]
     docs = [f[telling[f]] for f in full]
     gain = np.bincount(np.concatenate(docs), minlength=BUCKETS).astype(float) if docs else np.zeros(BUCKETS)
     whole_first = 0.5 - 0.1 * (np.arange(BUCKETS) % _FORMS)
@@ -115,9 +131,6 @@ def _blamed_features(found: list[np.ndarray], toxic: np.ndarray, covers: int = 2
     chosen = np.zeros(BUCKETS, bool)
     while (best := int(np.argmax(np.where(chosen, 0, gain) + whole_first * (gain > 0) * ~chosen))) in holders \
             and not chosen[best] and gain[best] >= least:
-        if _near_copies([full[i] for i in holders[best][:10]]):
-            gain[best] = 0
-            continue
         chosen[best] = True
         for i in holders[best]:
             open_[i] -= 1

@@ -238,6 +238,21 @@ def test_toxic_words_are_found_and_located(spark):
             assert r.score < 0.3 and not r.spans
 
 
+def test_toxic_word_held_mostly_by_near_copies(spark):
+    """A made-up insult whose holders are mostly near copies of one text is still found in other texts."""
+    def text(i, words):
+        return " ".join(words[:20] + ["zorkel"] * (i < 240) + words[20:])
+    copied = prose(60, 5000).split()
+    copies = [(i, text(i, copied[:i % 60] + [f"changed{i}"] + copied[i % 60 + 1:]), 1) for i in range(180)]
+    others = [(i, text(i, prose(60, i).split()), int(i < 240)) for i in range(200, 500)]
+    docs = spark.createDataFrame([r[:2] for r in copies + others], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in copies + others if i % 4], "doc_id int, toxic int")
+    tagged = toxic_spans.with_toxicity(docs, toxic_spans.fit_toxicity_model(docs, labels)).collect()
+    for r in tagged:
+        assert (r.score >= 0.3) == (r.row.doc_id < 240), r
+        assert {r.row.text[s.start:s.end] for s in r.spans} == ({"zorkel"} if r.row.doc_id < 240 else set())
+
+
 def test_chain_marginals_match_enumeration():
     from itertools import product
     pick = np.random.default_rng(5)
