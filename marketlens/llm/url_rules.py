@@ -8,9 +8,13 @@ it as canonical, directly or over others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.shared import join_spread, settled
@@ -53,15 +57,35 @@ def canonical_form(url: Column) -> Column:
     return F.concat(F.lit("https://"), url_host(bare), F.regexp_extract(bare, r"^(?s:.*?)://[^/?#]*(.*)$", 1))
 
 
+@F.arrow_udf(StringType())
+def resolve_link(base: pa.Array, link: pa.Array) -> pa.Array:
+    """The address that ``link`` in a page at ``base`` leads to; null where it has none."""
+
+    def resolve(page: str, target: str) -> str | None:
+        try:
+            return urljoin(page, unescape(target))
+        except ValueError:  # such as an unclosed bracket in the host
+            return None
+
+    return pa.array([resolve(*pair) for pair in zip(base.to_pylist(), link.to_pylist())], pa.string())
+
+
 def page_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    """``(url, alias)`` edges: the common redirect target, the canonical link and the refresh target."""
+    """``(url, alias)`` edges: the canonical link and the refresh target, and the common redirect target of each.
+
+    Links are resolved against the page's address.
+    """
     tag = r'(?is)<link\b(?=[^>]*\brel\s*=\s*["\']?canonical\b)[^>]*\bhref\s*=\s*["\']?([^"\'\s>]+)'
     refresh = r'(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["\']?refresh\b)[^>]*\burl\s*=\s*["\']?([^"\'\s>]+)'
     named = [F.regexp_extract(html_col, pattern, 1) for pattern in (tag, refresh)]
     url = F.col(url_col)
-    links = pages.where(F.contains(url, F.lit("://"))).select(
-        url.alias("url"), F.explode(F.array(canonical_form(url), *named)).alias("alias"))
-    return links.where(F.contains("alias", F.lit("://")))
+    # Stored, as the edges below read the links twice and the pages' html is large.
+    found = settled(pages.where(F.contains(url, F.lit("://"))).select(
+        url.alias("url"), F.filter(F.array(*named), lambda x: x != "").alias("links")), "named-links")
+    targets = (found.select("url", F.explode("links").alias("link"))
+               .select("url", resolve_link("url", "link").alias("alias")).where(F.contains("alias", F.lit("://"))))
+    ends = found.select("url").unionByName(targets.select(F.col("alias").alias("url")))
+    return targets.unionByName(ends.select("url", canonical_form(F.col("url")).alias("alias")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str = "url",

@@ -296,6 +296,22 @@ def test_url_rules_and_aliases(spark):
     assert found == {i: r[2:] for i, r in enumerate(rows)}
 
 
+def test_links_are_resolved_and_joined_in_any_form(spark):
+    """Relative links, and targets that differ from a page's address by scheme, slash or tracking parameters."""
+    rules = [("block", "bad.example", "/"), ("block", "shop.example", "/de/")]
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [("https://shop.example/1", canonical.format("/de/1"), "block"),
+            ("https://shop.example/en/2", refresh.format("../de/2"), "block"),
+            ("https://a.example/1", canonical.format("//bad.example/p"), "block"),
+            ("https://b.example/1", canonical.format("http://c.example/x/?utm_source=a&amp;ref=b"), "block"),
+            ("https://c.example/x", refresh.format("https://bad.example/1"), "block"),
+            ("https://d.example/1", canonical.format("/2"), "allow"), ("https://d.example/3", canonical.format("//[x"), "allow"),
+            ("https://d.example/4", None, "allow")]
+    df = spark.createDataFrame([r[:2] for r in rows], "url string, html string")
+    found = {r.row.url: r.verdict for r in url_rules.judge_urls(df, rules).collect()}
+    assert found == {r[0]: r[2] for r in rows}
+
+
 def test_explicit_allow_protects_aliases(spark):
     rules = [("block", "bad.example", "/"), ("allow", "good.example", "/")]
     page = ('<link rel=canonical href=https://bad.example/1>'
