@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, line_rules, line_spread, packing, quality_model,
-                            secret_scan, simhash, toxic_spans, url_rules, warc)
+from marketlens.llm import (conversation_repair, decontamination, line_rules, line_spread, minmax_hash, packing,
+                            periodic_runs, quality_model, secret_scan, simhash, toxic_spans, url_rules, warc)
 from marketlens.sources.tables import read_table
 
 # A document below this chance of being good is rejected.
@@ -100,3 +100,44 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed training sequences."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), packing.default_rank_file())
     return packed.withColumnRenamed("id", "doc_id")
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of each document among those that share 80 % of their word pairs, and whether it is the one to keep."""
+    groups = minmax_hash.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                         F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document of ``docs (doc_id, text)``: their number, the strongest one, and digests.
+
+    The strongest run holds most periods; of equal ones, the first, then the one of the shorter period.
+    """
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), "text")
+    stronger = lambda a, b: (F.when(a["length"] * b["period"] > b["length"] * a["period"], -1)
+                             .when(a["length"] * b["period"] < b["length"] * a["period"], 1)
+                             .when(a["start"] != b["start"], F.signum(a["start"] - b["start"]).cast("int"))
+                             .otherwise(F.signum(a["period"] - b["period"]).cast("int")))
+    best = F.get(F.array_sort("runs", stronger), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[f].cast("string") for f in (
+        "start", "length", "period")]), F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired text of each conversation of ``turns``.
+
+    The digest is over all of a conversation's text, so this text is gathered in one row.
+    """
+    plans, repaired = conversation_repair.repair_conversations(turns)
+    line = F.struct("place", "step", F.concat_ws(":", "role", "text").alias("line"))
+    lines = F.array_sort(F.collect_list(line))
+    digests = repaired.groupBy(F.col("conv_id").alias("of")).agg(F.sha2(F.array_join(lines["line"], "\n"), 256).alias("digest"))
+    return (plans.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+            .select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                    F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
