@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.model import LOAD_ORDER, TABLES
 from marketlens.operators import joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
-from marketlens.plans import layout, learning, monitoring, rebuild, reports
+from marketlens.plans import backtest, layout, learning, monitoring, rebuild, reports, track_record
 from marketlens.plans.validation import validate
 from marketlens.plans.validation import validation_report as _validation_report
 from marketlens.session import run_dir
@@ -503,6 +503,17 @@ def delivery_promise_by_lane(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.delivery_promise_by_lane(t.order_items, t.shop_orders, t.customers, t.sellers)
 
 
+def review_word_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words of review messages go with low scores."""
+    return monitoring.review_word_scores(tables(spark, folder).order_reviews)
+
+
+def seller_record_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about each seller of an order when it was placed: orders, late deliveries, reviews."""
+    t = tables(spark, folder)
+    return track_record.seller_record_at_purchase(t.order_items, t.shop_orders, t.order_reviews)
+
+
 # ---------------------------------------------------------------- late-delivery model
 
 def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -557,6 +568,17 @@ def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return learning.evaluate(predictions)
 
 
+def late_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each month's orders with a model of earlier deliveries only.
+
+    Rows, late orders and ROC area per month are written next to the scores, as ``<scores>-metrics``.
+    """
+    target = run_dir(spark, "late-model-backtest")
+    scores = backtest.backtest(_dataset(spark, folder), tables(spark, folder).shop_orders, target)
+    backtest.monthly_quality(scores).write.parquet(f"{target}-metrics")
+    return scores
+
+
 # Equivalent SQL (DuckDB dialect): rows per table before the rebuild, none after.
 TABLES_REBUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t.source}' AS table_name, count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after "

@@ -19,7 +19,15 @@ from marketlens.model import (AUDITED_PRIMARY_KEYS, FOREIGN_KEYS, LOAD_ORDER, RE
 
 
 class CheckFailed(ValueError):
-    """A validation check failed; the message names the first failing check."""
+    """A validation check failed; the message names the first failing check.
+
+    Where the check is a row of the validation report, ``name`` and ``observed`` are that row's.
+    """
+
+    def __init__(self, message: str, name: str | None = None, observed: int | None = None):
+        super().__init__(message)
+        self.name = name
+        self.observed = observed
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

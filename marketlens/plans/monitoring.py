@@ -103,3 +103,27 @@ def delivery_promise_by_lane(items: DataFrame, orders: DataFrame, customers: Dat
     return (lanes.join(delivered, "order_id").groupBy("seller_state", "customer_state")
             .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if(F.col("is_late") == 1).alias("late_orders"),
                  F.avg("promised").alias("average_promised_days"), _percentile(0.9, "days").alias("days_to_promise")))
+
+
+def review_word_scores(reviews: DataFrame) -> DataFrame:
+    """Per word of the review messages: reviews that contain it, their mean score and their share of low scores.
+
+    A word is a run of letters and combining marks in lower case; accents stay
+    as they are.  Only reviews with a message and a score from 1 to 5 count.
+    """
+    found = F.regexp_extract_all("review_comment_message", F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    words = (reviews.where(F.col("review_score").between(1, 5) & F.col("review_comment_message").isNotNull())
+             .select("review_score", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word")))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("average_score"),
+                                     F.avg((F.col("review_score") <= 2).cast("int")).alias("low_score_share"))
+
+
+# Equivalent SQL (DuckDB dialect, tables as views under their stored names).
+REVIEW_WORD_SCORES_SQL = r"""
+SELECT word, count(*) AS reviews, avg(review_score) AS average_score,
+       avg(CASE WHEN review_score <= 2 THEN 1 ELSE 0 END) AS low_score_share
+FROM (SELECT review_score, unnest(list_distinct(list_transform(
+        regexp_extract_all(review_comment_message, '[\p{L}\p{M}]+'), lambda w: lower(w)))) AS word
+      FROM order_reviews WHERE review_score BETWEEN 1 AND 5 AND review_comment_message IS NOT NULL)
+GROUP BY word
+"""
