@@ -133,6 +133,20 @@ def test_only_missing_data_counts_as_nothing_stored(spark, tmp_path):
         read_if_stored(spark, str(tmp_path / "broken"))
 
 
+def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    context, jobs = spark.sparkContext, {}
+    for n in (3, 60):
+        folder = tmp_path / f"{n}-files"
+        for k in range(n):
+            write(str(folder / f"part-{k:02d}.csv"), f"product_id,product_photos_qty\np{k},{k}\n")
+        write(str(folder / "zz-empty.csv"), "")
+        context.setJobGroup(f"read-{n}-files", "count the jobs")
+        assert read_csv_typed(spark, str(folder), PRODUCTS).count() == n
+        jobs[n] = len(context.statusTracker().getJobIdsForGroup(f"read-{n}-files"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert max(jobs.values()) <= 8
+
+
 def test_typed_csv_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_typed(spark, str(tmp_path / "missing.csv"), ORDER_REVIEWS)
