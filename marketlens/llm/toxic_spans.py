@@ -3,14 +3,18 @@
 Documents come labelled as a whole, so the words to blame are found first: word
 forms and word beginnings that occur in toxic documents and hardly elsewhere,
 chosen until they explain every toxic document several times over.  Tokens that
-match are the labelled tokens of the model.  It has two states, hashed features
+match are the labelled tokens of the model.  Words that ordinary documents use,
+too, are cleared first, so that one of them doesn't clear all words that begin
+alike.  It has two states, hashed features
 of each word and weights for the steps between states.  A document's score
-grows with its most suspicious token's marginal probability.
+grows with the number of toxic tokens that the marginal probabilities let
+expect, as ordinary texts can hold one such word, too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +26,15 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shared import text_runs
 
-# The model is fitted on a sample: so many labelled documents of each class at
-# most, chosen by a hash of the text, each of at most so many characters.
-SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 1_500, 4_500, 20_000
-# From these texts, the field learns from this many tokens, in chains of at most so many.
-SAMPLE_TOKENS, CHAIN_TOKENS = 300_000, 64
+# The model is fitted on a sample: so many labelled documents of each class at most, chosen by a hash of the id.
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1_500, 4_500
+# What tells toxic documents: their share with it is so many times that of clean ones, and their number
+# so many standard deviations above chance.
+TELLING, MIN_SURPRISE = 3.0, 3.5
+# Longer runs of words are cut, so that chains of a batch have similar lengths.
+CHAIN_TOKENS = 64
+# Tokens whose chains are worked on at once; every round goes over all batches.
+BATCH_TOKENS = 200_000
 BUCKETS = 1 << 18
 CACHED_WORDS = 200_000
 
@@ -119,7 +127,10 @@ def _blamed_features(found: list[np.ndarray], toxic: np.ndarray, covers: int = 2
     bad, good = (np.bincount(np.concatenate(sets or [np.arange(0)]), minlength=BUCKETS) for sets in (full, clean))
     n_bad, n_good = max(1, len(full)), max(1, len(clean))
     least = max(2, 0.005 * n_bad)
-    telling = (bad >= least) & (good / n_good <= 0.005 * bad / n_bad)
+    # More toxic documents have the feature than chance allows, and a larger share of them than of clean ones.
+    chance = (bad + good) * n_bad / (n_bad + n_good)
+    telling = (bad >= least) & (bad - chance >= MIN_SURPRISE * np.sqrt(chance)) & (
+        bad / n_bad >= TELLING * good / n_good)
     docs = [f[telling[f]] for f in full]
     gain = np.bincount(np.concatenate(docs), minlength=BUCKETS).astype(float) if docs else np.zeros(BUCKETS)
     whole_first = 0.5 - 0.1 * (np.arange(BUCKETS) % _FORMS)
@@ -139,82 +150,104 @@ def _blamed_features(found: list[np.ndarray], toxic: np.ndarray, covers: int = 2
     return chosen
 
 
+def _ordinary_words(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
+    """Words that clean documents use often enough, compared with toxic ones, to be no sign of toxicity."""
+    bad, good = Counter(), Counter()
+    for words, kind in zip(texts, toxic):
+        (bad if kind else good).update(set(words))
+    n_bad, n_good = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+    return {w for w, n in good.items() if n > 1 and TELLING * n / n_good > bad[w] / n_bad}
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       label_col: str = "toxic") -> ToxicityModel:
+                       label_col: str = "toxic", max_toxic: int = SAMPLE_TOXIC,
+                       max_clean: int = SAMPLE_CLEAN) -> ToxicityModel:
     """Learn from documents that ``labels`` marks 0 or 1 as a whole.
 
-    Null texts, ids and labels are passed over.  The sample is chosen by id from
-    the labels alone, so that only its own texts are moved; equal texts count once.
+    Null texts, ids and labels are passed over.  About ``max_toxic`` and
+    ``max_clean`` documents are learned from, whole; they are chosen by id from
+    the labels alone, so that only their own texts are moved.  Equal texts count
+    once.  Where no toxic document has words, nothing is learned and all scores
+    are low.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
         F.col("id").isNotNull() & F.col("label").isin(0, 1))
     totals = {int(label): n for label, n in known.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, SAMPLE_TOXIC / max(1, totals.get(1, 0))).otherwise(
-        SAMPLE_CLEAN / max(1, totals.get(0, 0)))
-    # About SAMPLE_TOXIC + SAMPLE_CLEAN short rows, whatever the number of labels.
+    share = F.when(F.col("label") == 1, max_toxic / max(1, totals.get(1, 0))).otherwise(
+        max_clean / max(1, totals.get(0, 0)))
+    # About max_toxic + max_clean short rows, whatever the number of labels.
     picked = F.broadcast(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)))
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(picked, "id")
-              .where(F.length("text") <= SAMPLE_CHARS).groupBy("text").agg(F.max("label").alias("label"))
+              .where("text is not null").groupBy("text").agg(F.max("label").alias("label"))
               .toArrow())
-    toxic = sample.column("label").to_numpy().astype(bool)
-    if not toxic.any():
-        return ToxicityModel(np.zeros(BUCKETS), 0.0, np.zeros((2, 2)), 0.0, -5.0)
-    raw = sample.column("text").cast(pa.binary()).to_pylist()
+    texts = [(t, tokens(t)) for t in sample.column("text").cast(pa.binary()).to_pylist()]
+    wordy = np.array([any(w != b"|" for w in words) for _, words in texts], bool)
+    toxic = sample.column("label").to_numpy().astype(bool)[wordy]
+    nothing = ToxicityModel(np.zeros(BUCKETS), 0.0, np.zeros((2, 2)), 0.0, -5.0)
+    texts = [t for t, w in zip(texts, wordy) if w]
     # Every third document is left for setting the scale of the scores.
-    check = np.arange(len(raw)) % 3 == 2
+    check = np.arange(len(texts)) % 3 == 2
+    if not toxic[~check].any():
+        return nothing
     share = np.where(toxic, totals.get(1, 0) / max(1, toxic.sum()), totals.get(0, 0) / max(1, (~toxic).sum()))
-    scale = toxic[check], share[check] / share[check].sum(), [t for t, c in zip(raw, check) if c]
-    texts, toxic = [tokens(t) for t, c in zip(raw, check) if not c], toxic[~check]
-    forms: dict[bytes, tuple[int, ...]] = {}
-    for words in texts:
-        for w in set(words):
-            if w not in forms and w != b"|":
-                forms[w] = tuple(word_features(w))
-    found = [np.array(sorted({f for w in set(words) - {b"|"} for f in forms[w]}), np.int64) for words in texts]
+    scale = toxic[check], share[check] / max(1e-9, share[check].sum()), [t for (t, _), c in zip(texts, check) if c]
+    own = [words for (_, words), c in zip(texts, check) if not c]
+    judge = ToxicityModel(*_learn(own, toxic[~check]), 1.0, 0.0)
+    slope, shift = _calibrate(_evidence(judge, scale[2]), *scale[:2])
+    # The scale is set on texts that the first field never saw; the final one learns from all.
+    return ToxicityModel(*_learn([words for _, words in texts], toxic), slope, shift)
+
+
+def _learn(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Feature weights, bias and step weights of the field, learned from tokenised texts labelled as a whole."""
+    ordinary = _ordinary_words(texts, toxic) | {b"|"}
+    forms = {w: word_features(w) for w in set().union(*texts) if w != b"|"}
+    found = [np.array(sorted({f for w in set(words) - ordinary for f in forms[w]}), np.int64) for words in texts]
     blamed = _blamed_features(found, toxic)
-    guilty = {w for w, f in forms.items() if blamed[list(f)].any()}
+    guilty = {w for w, f in forms.items() if w not in ordinary and blamed[f].any()}
+    batches, words, sizes, truth = [], [], [], []
+
+    def close() -> None:
+        batches.append((np.array([forms[w] for w in words], np.int32), np.repeat(np.arange(len(sizes)), sizes),
+                        np.array(truth, bool)))
 
-    # Chains with a blamed word first, then others from all over the sample.
-    chains, owner_toxic = [], []
-    for bad, words in zip(toxic, texts):
-        for run in b" ".join(words).split(b"|"):
+    for bad, text in zip(toxic, texts):
+        for run in b" ".join(text).split(b"|"):
             run = run.split()
-            cuts = [run[i:i + CHAIN_TOKENS] for i in range(0, len(run), CHAIN_TOKENS)]
-            chains += cuts
-            owner_toxic += [bad] * len(cuts)
-    owner_toxic = np.array(owner_toxic, bool)
-    marked = np.array([bad and not guilty.isdisjoint(c) for c, bad in zip(chains, owner_toxic)], bool)
-    order = np.argsort(np.random.default_rng(0).permutation(len(chains)) - marked * len(chains))
-    sizes = np.array([len(c) for c in chains])[order]
-    order = order[:max(1, int(np.searchsorted(np.cumsum(sizes), SAMPLE_TOKENS)))]
-    words = [w for k in order for w in chains[k]]
-    chain = np.repeat(np.arange(len(order)), [len(chains[k]) for k in order])
-    truth = np.fromiter((w in guilty for w in words), bool, len(words)) & owner_toxic[order][chain]
-    weights, bias, steps = _fit_chain(np.array([forms[w] for w in words]), chain, truth)
-
-    model = ToxicityModel(weights, bias, steps, 1.0, 0.0)
-    model.slope, model.shift = _calibrate(_evidence(model, scale[2]), *scale[:2])
-    return model
-
-
-def _fit_chain(features: np.ndarray, chain: np.ndarray, truth: np.ndarray,
-               rounds: int = 60, rate: float = 0.15, decay: float = 1e-6):
-    """Maximise the likelihood of the labelled chains, by Adam."""
+            for at in range(0, len(run), CHAIN_TOKENS):
+                chain = run[at:at + CHAIN_TOKENS]
+                words += chain
+                sizes.append(len(chain))
+                truth += [bad and w in guilty for w in chain]
+        if len(words) >= BATCH_TOKENS:
+            close()
+            words, sizes, truth = [], [], []
+    if words:
+        close()
+    return _fit_chains(batches)
+
+
+def _fit_chains(batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int = 60, rate: float = 0.15,
+                decay: float = 1e-6) -> tuple[np.ndarray, float, np.ndarray]:
+    """Maximise the likelihood of all labelled chains, by Adam; a batch holds features, chain numbers and truth."""
     n = BUCKETS + 5
     w, m, v = np.zeros(n), np.zeros(n), np.zeros(n)
     w[BUCKETS] = -3.0
-    inner = np.flatnonzero(chain[1:] == chain[:-1])
-    seen = np.bincount(2 * truth[inner] + truth[inner + 1], minlength=4)
+    total = sum(len(truth) for *_, truth in batches)
     for k in range(1, rounds + 1):
         steps = w[BUCKETS + 1:].reshape(2, 2)
-        own = w[features].sum(axis=1) + w[BUCKETS]
-        ahead, behind, odds = chain_marginals(own, chain, steps)
-        miss = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - truth
-        follow = own[inner + 1] + behind[inner + 1]
-        pair = np.stack([steps[i, j] + i * ahead[inner] + j * follow for i in (0, 1) for j in (0, 1)])
-        pair = np.exp(pair - pair.max(axis=0, initial=-1e9))
-        slope = np.r_[np.bincount(features.ravel(), np.repeat(miss, _FORMS), minlength=BUCKETS), miss.sum(),
-                      (pair / pair.sum(axis=0)).sum(axis=1) - seen] / len(truth) + decay * w
+        slope = decay * w
+        for features, chain, truth in batches:
+            inner = np.flatnonzero(chain[1:] == chain[:-1])
+            own = w[features].sum(axis=1) + w[BUCKETS]
+            ahead, behind, odds = chain_marginals(own, chain, steps)
+            miss = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - truth
+            follow = own[inner + 1] + behind[inner + 1]
+            pair = np.stack([steps[i, j] + i * ahead[inner] + j * follow for i in (0, 1) for j in (0, 1)])
+            pair = np.exp(pair - pair.max(axis=0, initial=-1e9))
+            seen = np.bincount(2 * truth[inner] + truth[inner + 1], minlength=4)
+            slope[:BUCKETS] += np.bincount(features.ravel(), np.repeat(miss, _FORMS), minlength=BUCKETS) / total
+            slope[BUCKETS:] += np.r_[miss.sum(), (pair / pair.sum(axis=0)).sum(axis=1) - seen] / total
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= rate * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
     return w[:BUCKETS], float(w[BUCKETS]), w[BUCKETS + 1:].reshape(2, 2).copy()
@@ -248,22 +281,22 @@ class _Own(dict):
 
 
 def _tag(model: ToxicityModel, own_odds: _Own, texts: list[bytes]) -> Iterator[tuple[float, np.ndarray]]:
-    """Per text, the largest marginal log odds and the token numbers (breaks included) beyond zero."""
+    """Per text, the log of its expected number of toxic tokens and the token numbers (breaks included) likely to be one."""
     each = [tokens(t) for t in texts]
     bounds = np.cumsum([0, *(len(w) + 1 for w in each)])
     own = np.fromiter((x for w in each for x in (*map(own_odds.__getitem__, w), np.nan)), float, bounds[-1])
     stop = np.isnan(own)
     odds = np.full(len(own), -np.inf)
     odds[~stop] = chain_marginals(own[~stop], np.cumsum(stop)[~stop], model.steps)[2]
-    top = np.maximum.reduceat(odds, bounds[:-1]) if len(texts) else []
-    for k, best in enumerate(top):
-        part = odds[bounds[k]:bounds[k + 1]]
-        yield max(float(best), -15.0), np.flatnonzero(part > 0) if best > 0 else np.arange(0)
+    chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    expected = np.log(np.add.reduceat(chance, bounds[:-1])) if len(texts) else []
+    for k, evidence in enumerate(expected):
+        yield max(float(evidence), -15.0), np.flatnonzero(odds[bounds[k]:bounds[k + 1]] > 0)
 
 
 def _evidence(model: ToxicityModel, texts: list[bytes]) -> np.ndarray:
     own = _Own(model)
-    return np.array([best for _, run in text_runs(texts) for best, _ in _tag(model, own, run)])
+    return np.array([evidence for _, run in text_runs(texts) for evidence, _ in _tag(model, own, run)])
 
 
 def _offsets(text: bytes, chosen: np.ndarray) -> list[dict[str, int]]:
@@ -294,8 +327,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
         model = sent.value
         own, out = _Own(model), []
         for _, run in text_runs(texts.cast(pa.binary()).to_pylist()):
-            out += [{"score": model.score(best), "spans": _offsets(text, chosen)}
-                    for text, (best, chosen) in zip(run, _tag(model, own, run))]
+            out += [{"score": model.score(evidence), "spans": _offsets(text, chosen)}
+                    for text, (evidence, chosen) in zip(run, _tag(model, own, run))]
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.array(out, pa.struct([("score", pa.float64()), ("spans", pa.list_(span))]))
 
