@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 # Word boundaries: the space and the control characters from tab to carriage return.
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-# Lines of notices that repeat from page to page, in lower case.
-BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
-               "uses cookies", "javascript", "copyright ©", "©", "(c) copyright", "powered by",
-               "sign up for our newsletter", "subscribe to our", "licensed under", "released under the")
+# What notices say that repeat from page to page, in lower case, by language.
+BOILERPLATE = ("©", "javascript", "all rights reserved", "terms of use", "terms of service", "privacy policy",
+               "cookie policy", "uses cookies", "(c) copyright", "powered by", "sign up for our newsletter",
+               "subscribe to our", "licensed under", "released under the",
+               "alle rechte vorbehalten", "datenschutzerklärung", "verwendet cookies",
+               "tous droits réservés", "politique de confidentialité", "utilise des cookies",
+               "todos los derechos reservados", "política de privacidad", "utiliza cookies",
+               "版权所有", "隐私政策", "सर्वाधिकार सुरक्षित", "गोपनीयता नीति", "جميع الحقوق محفوظة")
+_NOTICE = "|".join(p.replace("(", r"\(").replace(")", r"\)") for p in BOILERPLATE)
 # Menu separators between short labels.
-NAVIGATION = r" (?:\||»|›|>|·|•) "
-END_OF_SENTENCE = r"[.!?…:;\"'”’»)\]]\s*$"
+NAVIGATION = r"[ \u3000](?:\||｜|»|›|>|·|•|/)[ \u3000]"
+# Marks that end a sentence or close what was said, in any of the common scripts.
+END_OF_SENTENCE = r"[.!?…:;\"'”’»)\]。！？；：」』）｡।॥؟۔؛։።]\s*$"
+# Running text is this long in characters, even where a script puts no space between words.
+LONG_LINE = 40
 
 
 def _bound(value: Column, use) -> Column:
@@ -49,15 +57,12 @@ def _repeated_words(words: Column) -> Column:
 
 def _keep_line(line: Column) -> Column:
     """A blank line stays; others need a sentence's end or length, and no menu, clutter or notice."""
-    low = F.lower(line)
     n = F.size(_words(line))
-    notice = F.lit(False)
-    for phrase in BOILERPLATE:
-        notice = notice | F.contains(low, F.lit(phrase))
-    sentence = F.rlike(line, F.lit(END_OF_SENTENCE)) | (n >= 8)
+    notice = F.rlike(F.lower(line), F.lit(_NOTICE))
+    sentence = F.rlike(line, F.lit(END_OF_SENTENCE)) | (n >= 8) | (F.length(line) >= LONG_LINE) & (n <= 2)
     menu = F.regexp_count(line, F.lit(NAVIGATION)) * 4 >= n
     cluttered = (F.length(line) - F.length(F.translate(line, SYMBOLS, ""))) * 10 > F.length(line)
-    return (F.trim(line) == "") | (sentence & ~menu & ~cluttered & ~(notice & (n <= 30)))
+    return (F.trim(line) == "") | (sentence & ~menu & ~cluttered & ~((n <= 30) & notice))
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", min_words: int = 50, max_repeated: float = 0.5,

@@ -15,7 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,28 @@ def load_tokenizer(rank_file: str):
                              special_tokens=SPECIAL_TOKENS)
 
 
+def encoder(rank_file: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text.
+
+    The quick tokeniser gives up on about a million white-space characters in a
+    row.  Such texts go to a slower one, which reads the same vocabulary from
+    the ``.json`` file beside the rank file and is only loaded when needed.
+    """
+    quick, slow = load_tokenizer(rank_file), []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not slow:
+                from tokenizers import Tokenizer
+
+                slow.append(Tokenizer.from_file(os.path.splitext(rank_file)[0] + ".json"))
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     """``(start, length)`` pieces of a document of ``n`` tokens; only the first may be short."""
     first = n % capacity or capacity
@@ -57,13 +79,12 @@ def document_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int,
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(rank_file).encode_to_numpy
+        encode = encoder(rank_file)
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, source = [], []
             for at, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"),
-                                END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     crc = zlib.crc32(ids[start:start + length].tobytes())
                     rows.append((piece, start, length, crc, part, seen[length]))

@@ -172,11 +172,11 @@ def fit_quality_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def with_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
                  name: str = "quality_score") -> DataFrame:
-    """``docs`` with the chance that each text is a good document; a text without words gets the base rate."""
+    """``docs`` with the chance that each text is a good document; 0 for a text without words."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        found = (features(t or b"") for t in texts.cast(pa.binary()).to_pylist())
-        return pa.array([1 / (1 + np.exp(-float(weights[at] @ value))) for at, value in found], pa.float64())
+        found = (features(t) if t and not t.isspace() else None for t in texts.cast(pa.binary()).to_pylist())
+        return pa.array([1 / (1 + np.exp(-float(weights[f[0]] @ f[1]))) if f else 0.0 for f in found], pa.float64())
 
     return docs.withColumn(name, score(F.col(text_col)))

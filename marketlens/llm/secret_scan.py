@@ -2,8 +2,9 @@
 
 Two Markov models give the chance of each character after the one before: one
 learned from secrets that the patterns find, the other from the corpus's
-ordinary long words and identifiers.  A string that the first explains much
-better is reported as well.  Strings are dealt into parts by a hash, and those
+ordinary long words, numbers and identifiers.  A string that the first explains
+much better is reported as well.  Paths and other compounds are judged by their
+longer parts, as many short ones are no secret.  Strings are dealt into parts by a hash, and those
 of a part are judged by models learned from the other parts, so that no string
 vouches for itself.
 """
@@ -33,10 +34,18 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIN_GAIN = 8.0
+# Unique ids of the usual form name things and open nothing, random as they are.
+UNIQUE_ID = re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])")
+# A longer part of a string: letters and digits between its punctuation marks.
+PIECE = re.compile(r"[A-Za-z0-9]{5,}")
+# Words and numbers within such a part; ordinary strings are not chopped into more than one for three characters.
+RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 # How many sightings the fall-back counts for.
 BACK_OFF = 10
 # The chance that a secret's next character is any letter or digit, whatever known secrets look like.
 ANY_NEXT = 0.5
+# The same chance for ordinary strings, which now and then go on in a way never seen.
+ANY_ORDINARY = 0.04
 PARTS = 8
 _CODES = np.full(128, len(ALPHABET), np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
@@ -61,9 +70,10 @@ def transitions(token: str) -> np.ndarray:
     return codes[:-1] * _SIZE + codes[1:]
 
 
-def _has_digit(token: str) -> bool:
-    """Strings with a digit are often secrets; ordinary strings are learned from those without."""
-    return any(c.isdigit() for c in token)
+def free_transitions(token: str) -> np.ndarray:
+    """Character pairs within the longer parts of a string that has no known form."""
+    pieces = PIECE.findall(UNIQUE_ID.sub("-", token))
+    return np.concatenate([transitions(p) for p in pieces] or [np.arange(0)])
 
 
 def _part(token: str) -> int:
@@ -74,14 +84,11 @@ def _part(token: str) -> int:
 def looks_random(token: str, gains: np.ndarray) -> bool:
     """Whether the secrets' model explains ``token`` much better; ``gains`` has a row per part.
 
-    Without a digit, each pair counts once, as rules of dashes are not random,
-    and a string in capitals is judged by its small letters, as words in
-    capitals are rare.
+    Each pair counts once, as repetition isn't random.  Capitals without a digit
+    are judged by their small letters, as words in capitals are rare.
     """
-    if _has_digit(token):
-        pairs = transitions(token)
-    else:
-        pairs = np.unique(transitions(token.lower() if token.isupper() else token))
+    plain = token.isupper() and not any(c.isdigit() for c in token)
+    pairs = np.unique(free_transitions(token.lower() if plain else token))
     return gains[_part(token)][pairs].sum() >= MIN_GAIN
 
 
@@ -111,8 +118,8 @@ def count_transitions(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                     token = (ASSIGNED.match(token)[2] if kind == 0 else token).replace(".", "_")
                     np.add.at(seen[_part(token), 1], transitions(token), 1)
                 for m in _free_candidates(text, known):
-                    if not _has_digit(m[0]):
-                        np.add.at(seen[_part(m[0]), 0], transitions(m[0]), 1)
+                    if 3 * len(RUN.findall(m[0])) <= len(m[0]):
+                        np.add.at(seen[_part(m[0]), 0], free_transitions(m[0]), 1)
         at = np.flatnonzero(seen)
         yield pa.record_batch({"at": pa.array(at.astype(np.int32)), "n": pa.array(seen.ravel()[at])})
 
@@ -136,7 +143,8 @@ def likelihood_gain(counts: np.ndarray) -> np.ndarray:
     common = pairs.sum(axis=1, keepdims=True) + 1
     common /= common.sum(axis=2, keepdims=True)
     ordinary, secret = (pairs + BACK_OFF * common) / (pairs.sum(axis=2, keepdims=True) + BACK_OFF)
-    return np.log(((1 - ANY_NEXT) * secret + ANY_NEXT / 62) / ordinary).ravel()
+    return np.log(((1 - ANY_NEXT) * secret + ANY_NEXT / 62)
+                  / ((1 - ANY_ORDINARY) * ordinary + ANY_ORDINARY / 62)).ravel()
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

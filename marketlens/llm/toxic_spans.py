@@ -31,6 +31,8 @@ SAMPLE_TOXIC, SAMPLE_CLEAN = 1_500, 4_500
 # What tells toxic documents: their share with it is so many times that of clean ones, and their number
 # so many standard deviations above chance.
 TELLING, MIN_SURPRISE = 3.0, 3.5
+# Tokens that are toxic with a smaller chance say nothing about their document.
+FAIR_CHANCE = 0.1
 # Longer runs of words are cut, so that chains of a batch have similar lengths.
 CHAIN_TOKENS = 64
 # Tokens whose chains are worked on at once; every round goes over all batches.
@@ -95,10 +97,14 @@ def chain_marginals(own: np.ndarray, chain: np.ndarray, steps: np.ndarray) -> tu
     return ahead, behind, ahead + behind
 
 
-def _merge_near_copies(found: list[np.ndarray]) -> list[np.ndarray]:
-    """One feature set for each group of texts that share half of their words or more with its longest text."""
-    found = sorted((f for f in found if len(f)), key=lambda f: -np.count_nonzero(f % _FORMS == 0))
-    words = [f[f % _FORMS == 0] for f in found]
+def _merge_near_copies(texts: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """One feature set for each group of texts that share half of their words or more with its longest text.
+
+    A text is all of its features and those to keep.
+    """
+    texts = sorted((t for t in texts if len(t[0])), key=lambda t: -np.count_nonzero(t[0] % _FORMS == 0))
+    found = [kept for _, kept in texts]
+    words = [f[f % _FORMS == 0] for f, _ in texts]
     size = np.array([len(w) for w in words], int)
     starts = np.cumsum(size) - size
     flat = np.concatenate(words or [np.arange(0)])
@@ -118,7 +124,7 @@ def _merge_near_copies(found: list[np.ndarray]) -> list[np.ndarray]:
     return merged
 
 
-def _blamed_features(found: list[np.ndarray], toxic: np.ndarray, covers: int = 2) -> np.ndarray:
+def _blamed_features(found: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, covers: int = 2) -> np.ndarray:
     """Features that explain the toxic documents, by greedy cover; true for each one chosen.
 
     Near copies count once, as what only they share says nothing about toxicity.
@@ -202,7 +208,8 @@ def _learn(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[np.ndarray, flo
     """Feature weights, bias and step weights of the field, learned from tokenised texts labelled as a whole."""
     ordinary = _ordinary_words(texts, toxic) | {b"|"}
     forms = {w: word_features(w) for w in set().union(*texts) if w != b"|"}
-    found = [np.array(sorted({f for w in set(words) - ordinary for f in forms[w]}), np.int64) for words in texts]
+    held = lambda words: np.array(sorted({f for w in words for f in forms[w]}), np.int64)
+    found = [(held(set(words) - {b"|"}), held(set(words) - ordinary)) for words in texts]
     blamed = _blamed_features(found, toxic)
     guilty = {w for w, f in forms.items() if w not in ordinary and blamed[f].any()}
     batches, words, sizes, truth = [], [], [], []
@@ -281,7 +288,11 @@ class _Own(dict):
 
 
 def _tag(model: ToxicityModel, own_odds: _Own, texts: list[bytes]) -> Iterator[tuple[float, np.ndarray]]:
-    """Per text, the log of its expected number of toxic tokens and the token numbers (breaks included) likely to be one."""
+    """Per text, its evidence and the numbers (breaks included) of the tokens that are likely toxic.
+
+    Evidence is the log of the expected number of toxic tokens.  Only tokens with
+    a fair chance count, so that many harmless words don't add up to a toxic one.
+    """
     each = [tokens(t) for t in texts]
     bounds = np.cumsum([0, *(len(w) + 1 for w in each)])
     own = np.fromiter((x for w in each for x in (*map(own_odds.__getitem__, w), np.nan)), float, bounds[-1])
@@ -289,7 +300,7 @@ def _tag(model: ToxicityModel, own_odds: _Own, texts: list[bytes]) -> Iterator[t
     odds = np.full(len(own), -np.inf)
     odds[~stop] = chain_marginals(own[~stop], np.cumsum(stop)[~stop], model.steps)[2]
     chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    expected = np.log(np.add.reduceat(chance, bounds[:-1])) if len(texts) else []
+    expected = np.log(np.add.reduceat(chance * (chance > FAIR_CHANCE), bounds[:-1]) + 1e-3) if len(texts) else []
     for k, evidence in enumerate(expected):
         yield max(float(evidence), -15.0), np.flatnonzero(odds[bounds[k]:bounds[k + 1]] > 0)
 

@@ -36,9 +36,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def location(path: str) -> str:
+    """``path`` as Arrow's file systems know it: Spark's names for S3 and mounted folders differ."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return f"file://{path}"
+    if scheme == "dbfs":
+        return f"file:///dbfs/{rest.lstrip('/')}"
+    if scheme == "file":
+        return f"file:///{rest.lstrip('/')}"
+    return {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + colon + rest
+
+
 def _open(path: str) -> tuple[FileSystem, str]:
     """The file system that holds ``path`` and the path within it; local unless the path names another."""
-    return FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    return FileSystem.from_uri(location(path))
 
 
 def _head(first: str, fields: dict[str, object]) -> bytes:
@@ -91,14 +103,17 @@ def _records(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def _inflated(source: pa.NativeFile) -> Iterator[bytes]:
-    """The content of a gzip file of one or more members, piece by piece."""
-    stream = zlib.decompressobj(GZIP)
+    """The content of a gzip file of one or more members, piece by piece; a member without its end is an error."""
+    stream, begun = zlib.decompressobj(GZIP), False
     while data := source.read(READ_BYTES):
         while data:
+            begun = True
             yield stream.decompress(data, READ_BYTES)
             data = stream.unconsumed_tail
             if stream.eof:
-                data, stream = stream.unused_data, zlib.decompressobj(GZIP)
+                data, stream, begun = stream.unused_data, zlib.decompressobj(GZIP), False
+    if begun:
+        raise ValueError("the archive was cut off: its last gzip member has no end")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",

@@ -214,7 +214,7 @@ def test_quality_model_separates_junk(spark):
     good = [(i, prose(80, i).capitalize(), 1) for i in range(60)]
     junk = [(100 + i, " ".join(f"{w}$$$" for w in prose(60, i).split()), 0) for i in range(12)]
     junk += [(200 + i, " ".join([WORDS[i]] * 60), 0) for i in range(12)]
-    docs = spark.createDataFrame(good + junk + [(300, None, 1), (301, "", 1)], "doc_id int, text string, label int")
+    docs = spark.createDataFrame(good + junk + [(300, None, 0), (301, "", 0)], "doc_id int, text string, label int")
     scored = quality_model.with_quality(docs, quality_model.fit_quality_model(docs)).collect()
     assert all((r.quality_score >= 0.5) == bool(r.label) for r in scored)
 
@@ -361,3 +361,78 @@ def test_empty_tables(spark, no_docs):
     assert toxic_spans.with_toxicity(no_docs, toxic_spans.fit_toxicity_model(no_docs, labels)).count() == 0
     pages = no_docs.select(F.col("text").alias("url"), F.col("text").alias("html"))
     assert url_rules.judge_urls(pages, [("allow", "org", "/")]).count() == 0
+
+
+def test_identifiers_are_no_secrets(spark):
+    """All numbers, ids and random strings are made up; ordinary texts hold many identifiers with digits."""
+    pick = random.Random(4)
+    number = lambda n: "".join(pick.choices("0123456789", k=n))
+    ordinary = [f"See {number(16)} and item-{number(4)}-of-{number(3)}-{WORDS[i]}-{WORDS[i + 1]}." for i in range(300)]
+    known = ["token = " + "".join(pick.choices("abcdefXYZ0123456789", k=24)) for _ in range(60)]
+    plain = ["978-3-16-148410-0-12345", "9783161484100978", "+49-30-1234567-8901", "DE89370400440532013000",
+             "550e8400-e29b-41d4-a716-446655440000", "2024-01-15T10-30-00Z", "org/2024/01/15/the-long-story-of-bread",
+             "and/or/2nd/3rd/4th/5th", "4111111111111111"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    hidden = ["".join(pick.choices(letters, k=20)) for _ in range(200)]
+    texts = ordinary + known + plain + hidden
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.row.text for r in secret_scan.find_secrets(docs).collect() if any(s.kind == "random" for s in r.spans)}
+    assert not found & {*plain, *ordinary}
+    assert len(found & {*hidden}) >= 180
+
+
+def test_toxic_labels_on_texts_without_words(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["!!!", "", None, "...", "good words", "more words"])],
+                                 "doc_id int, text string")
+    labels = spark.createDataFrame([(i, int(i < 4)) for i in range(6)], "doc_id int, toxic int")
+    scored = toxic_spans.with_toxicity(docs, toxic_spans.fit_toxicity_model(docs, labels)).collect()
+    assert len(scored) == 6 and all(r.score < 0.1 and not r.spans for r in scored)
+
+
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    texts = ["a" + " " * 2_000_000 + "b", "a" + "\n" * 2_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    packed = packing.pack_documents(docs, packing.default_rank_file())
+    sizes = {r["id"]: r["n"] for r in packed.groupBy("id").agg(F.sum("length").alias("n")).collect()}
+    assert sizes == {i: len(encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("running, dropped", [
+    ("Der Regen fiel den ganzen Tag.", ["Start | Themen | Kontakt", "© 2024 Alle Rechte vorbehalten."]),
+    ("La pluie tombait depuis le matin.", ["Accueil > Cuisine > Pain", "Ce site utilise des cookies."]),
+    ("La lluvia no paraba nunca.", ["Inicio · Noticias · Ayuda", "Lea nuestra política de privacidad."]),
+    ("बारिश पूरे दिन होती रही।", ["होम | समाचार | संपर्क", "सर्वाधिकार सुरक्षित।"]),
+    ("雨下了一整天。", ["首页 | 新闻 | 联系", "版权所有。"]),
+    ("هل توقف المطر؟", ["الرئيسية | الأخبار", "جميع الحقوق محفوظة."])])
+def test_line_rules_in_other_languages(spark, running, dropped):
+    docs = spark.createDataFrame([("\n".join([running, *dropped]),)], "text string")
+    assert line_rules.judge_lines(docs).first().cleaned == running
+
+
+def test_texts_without_words_are_no_good_documents(spark):
+    docs = spark.createDataFrame([(None,), ("",), (" \n\t",), (prose(200, 1),)], "text string")
+    scored = quality_model.with_quality(docs, quality_model.fit_quality_model(docs)).collect()
+    assert [r.quality_score for r in scored if not (r.text or "").strip()] == [0.0] * 3
+
+
+def test_cut_archive_is_an_error(tmp_path):
+    """A stream that ends after a whole record, but without its end mark."""
+    import zlib
+    import pyarrow as pa
+    records = [warc.page_record(i, f"http://a/{i}", os.urandom(500), None, "2024-01-01T00:00:00Z") for i in range(5)]
+    pack = zlib.compressobj(6, wbits=31)
+    parts = [pack.compress(r) + pack.flush(zlib.Z_SYNC_FLUSH) for r in records]
+    whole = b"".join(parts) + pack.flush()
+    read = lambda data: list(warc._records(warc._inflated(pa.BufferReader(data))))
+    assert read(whole) == records
+    with pytest.raises(ValueError, match="cut off"):
+        read(b"".join(parts[:3]))
+
+
+@pytest.mark.parametrize("path, known", [
+    ("/data/x", "file:///data/x"), ("file:/data/x", "file:///data/x"), ("file:///data/x", "file:///data/x"),
+    ("s3a://bucket/x", "s3://bucket/x"), ("dbfs:/tmp/x", "file:///dbfs/tmp/x"), ("hdfs://host:8020/x", "hdfs://host:8020/x")])
+def test_folder_names_of_spark_and_arrow(path, known):
+    assert warc.location(path) == known
