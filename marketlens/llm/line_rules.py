@@ -57,12 +57,15 @@ def _repeated_words(words: Column) -> Column:
 
 def _keep_line(line: Column) -> Column:
     """A blank line stays; others need a sentence's end or length, and no menu, clutter or notice."""
-    n = F.size(_words(line))
-    notice = F.rlike(F.lower(line), F.lit(_NOTICE))
-    sentence = F.rlike(line, F.lit(END_OF_SENTENCE)) | (n >= 8) | (F.length(line) >= LONG_LINE) & (n <= 2)
-    menu = F.regexp_count(line, F.lit(NAVIGATION)) * 4 >= n
     cluttered = (F.length(line) - F.length(F.translate(line, SYMBOLS, ""))) * 10 > F.length(line)
-    return (F.trim(line) == "") | (sentence & ~menu & ~cluttered & ~((n <= 30) & notice))
+
+    def keep(n: Column) -> Column:
+        sentence = (n >= 8) | F.rlike(line, F.lit(END_OF_SENTENCE)) | (F.length(line) >= LONG_LINE) & (n <= 2)
+        menu = F.regexp_count(line, F.lit(NAVIGATION)) * 4 >= n
+        notice = (n <= 30) & F.rlike(F.lower(line), F.lit(_NOTICE))
+        return sentence & ~cluttered & ~menu & ~notice
+
+    return (F.trim(line) == "") | _bound(F.size(_words(line)), keep)
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", min_words: int = 50, max_repeated: float = 0.5,
