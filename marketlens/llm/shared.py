@@ -22,7 +22,7 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_spread(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with one row per ``key`` so that a hot key can be split over tasks.
 
     Adaptive execution only splits a hot partition when both inputs of the
@@ -30,10 +30,11 @@ def join_spread(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     dealt out by its key and would skip that exchange; a second join column,
     which follows from the key, makes it take one.
     """
-    also = F.pmod(F.hash(F.col(key)), F.lit(1 << 20))
+    keys = [key] if isinstance(key, str) else key
+    also = F.pmod(F.hash(*keys), F.lit(1 << 20))
     left = rows.withColumn("_also", also)
     right = per_key.withColumn("_also", also)
-    return left.join(right, [key, "_also"], how).drop("_also")
+    return left.join(right, [*keys, "_also"], how).drop("_also")
 
 
 def text_runs(texts: list[bytes | None], size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:

@@ -124,6 +124,21 @@ def test_benchmark_overlap_matches_plain_search(spark, docs, rows):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_shared_template_is_looked_up_once_per_document(spark):
+    """A passage of 30 words in 60 texts and 60 items gives 21 rows per text, not per text and item."""
+    template = prose(30, 7)
+    own = lambda name: " ".join(f"{name}w{k}" for k in range(20))
+    texts = spark.createDataFrame([(i, f"{own(f'a{i}')} {template} {own(f'b{i}')}") for i in range(60)],
+                                  "doc_id long, text string")
+    items = spark.createDataFrame([(f"i{i}", f"{own(f'c{i}')} {template} {own(f'd{i}')}") for i in range(60)],
+                                  "item_id string, text string")
+    scanned, prints = decontamination.scanned_texts(texts, items, "doc_id", "text", "item_id", "text")
+    windows = prints.select("print", "window").distinct()
+    assert decontamination.shared_windows(scanned, windows).count() == 60 * 21
+    found = decontamination.benchmark_overlap(texts, items).collect()
+    assert len(found) == 60 and all(r.n_hit == 30 and len(r["items"]) == 60 for r in found)
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
     import zlib
