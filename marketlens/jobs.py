@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.model import LOAD_ORDER, TABLES
-from marketlens.operators import joins, keys, profiles, quality, rollups
+from marketlens.operators import columns, joins, keys, profiles, quality, rollups
 from marketlens.plans import dataset as ds
-from marketlens.plans import backtest, layout, learning, monitoring, rebuild, reports, track_record
+from marketlens.plans import (backtest, baskets, enrichment, layout, learning, monitoring, nearest, payments, rebuild,
+                              reports, survival, track_record)
 from marketlens.plans.validation import validate
 from marketlens.plans.validation import validation_report as _validation_report
 from marketlens.session import run_dir
@@ -514,6 +515,39 @@ def seller_record_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return track_record.seller_record_at_purchase(t.order_items, t.shop_orders, t.order_reviews)
 
 
+def delivery_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders still undelivered so many days after purchase, per customer state."""
+    t = tables(spark, folder)
+    return survival.delivery_time_survival(t.shop_orders, t.customers)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that at least two orders contain, and how much more often than by chance."""
+    return baskets.products_bought_together(tables(spark, folder).order_items)
+
+
+def nearest_sellers_per_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest sellers of each ZIP prefix with customers."""
+    t = tables(spark, folder)
+    return nearest.nearest_sellers(t.customers, t.sellers, t.geolocation)
+
+
+def payment_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from purchase to an order's payments, and from there to its approval."""
+    t = tables(spark, folder)
+    return payments.payment_lag_features(t.shop_orders, t.payment_times)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values, ranges and text lengths of every column of the nine tables."""
+    return columns.column_profile(tables(spark, folder).all())
+
+
+def enriched_order_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The order dataset with parcel size, distance, customer history and seller record."""
+    return enrichment.enriched_order_dataset(tables(spark, folder))
+
+
 # ---------------------------------------------------------------- late-delivery model
 
 def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -14,9 +14,10 @@ from marketlens.model import LOAD_ORDER
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in LOAD_ORDER:
-        path = os.path.join(root, f"{t.name}.parquet")
-        con.execute(f"CREATE VIEW {t.name} AS SELECT * FROM read_parquet('{path}')")
+    for name in [*(t.name for t in LOAD_ORDER), "payment_times"]:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
