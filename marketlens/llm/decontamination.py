@@ -63,7 +63,10 @@ def gram_hashes(flat: np.ndarray, n: int) -> np.ndarray:
 def winnow(grams: np.ndarray) -> np.ndarray:
     """The smallest hash among ``KEPT_OF`` neighbours, from each position on."""
     count = max(0, len(grams) - KEPT_OF + 1)
-    return np.minimum.reduce([grams[i:i + count] for i in range(KEPT_OF)])
+    out = grams[:count].copy()
+    for i in range(1, KEPT_OF):
+        np.minimum(out, grams[i:i + count], out=out)
+    return out
 
 
 def _inside(at: np.ndarray, n: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,7 @@ def join_spread(rows: DataFrame, per_key: DataFrame, key: str | list[str], how:
     return left.join(right, [*keys, "_also"], how).drop("_also")
 
 
-def text_runs(texts: list[bytes | None], size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
+def text_runs(texts: list[bytes | None], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive ``texts`` in runs of about ``size`` bytes, each with its first position; null as empty."""
     start, run, held = 0, [], 0
     for at, text in enumerate(texts):
