@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.plans.dataset import DATASET_COLUMNS, attach_rollups, order_customer_base
+from marketlens.plans.dataset import DATASET_COLUMNS, attach_rollups, order_customer_base, order_features
+from marketlens.session import stored
 
 BATCH = "batch"
 MONTH = "month"
@@ -34,6 +35,7 @@ class IncrementalDataset:
         self.schemas = {"order_items": item_schema, "order_payments": payment_schema}
         self.table = os.path.join(root, "dataset")
         self.base = os.path.join(root, "base")
+        self.lists = os.path.join(root, "lists")
         self.received = os.path.join(root, "received")
 
     def initialize(self) -> None:
@@ -41,20 +43,24 @@ class IncrementalDataset:
 
         Repeated rows of an order are filed together under its first month; 0 stands for no purchase time.
         """
-        month = F.coalesce(F.min(F.col("purchase_year") * 100 + F.col("purchase_month"))
-                           .over(Window.partitionBy("order_id")), F.lit(0)).cast("int")
-        (order_customer_base(self.orders, self.customers).withColumn(MONTH, month)
-         .hint("rebalance", MONTH).write.mode("error").partitionBy(MONTH).parquet(self.base))
-        nothing = [self.spark.createDataFrame([], s) for s in self.schemas.values()]
+        base = order_customer_base(self.orders, self.customers)
+        own = F.coalesce(F.col("purchase_year") * 100 + F.col("purchase_month"), F.lit(0)).cast("int")
+        repeated = stored(order_features(self.orders).groupBy("order_id")
+                          .agg(F.count(F.lit(1)).alias("_n"), F.min(own).alias("_first"))
+                          .where("_n > 1").select("order_id", "_first"), self.lists)
+        (base.join(repeated, "order_id", "left").withColumn(MONTH, F.coalesce("_first", own)).drop("_first")
+         .hint("rebalance", MONTH).write.mode("error").option("compression", "zstd").partitionBy(MONTH).parquet(self.base))
+        # Spark plans no join with rows that it knows to be none.
+        nothing = [self.spark.createDataFrame([], s).limit(0) for s in self.schemas.values()]
         first = attach_rollups(self.spark.read.parquet(self.base).drop(MONTH), *nothing)
-        (first.withColumn(RECEIVED, F.lit(0).cast("long")).write.mode("error")
+        (first.withColumn(RECEIVED, F.lit(0).cast("long")).write.mode("error").option("compression", "zstd")
          .parquet(os.path.join(self.table, f"{BATCH}=-1")))
 
     def _record(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """File a batch's rows under its id, by the month of their order (none for unknown orders)."""
-        months = self.spark.read.parquet(self.base).select("order_id", MONTH).distinct()
+        months = self.spark.read.parquet(self.base).groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
         (rows.join(months, "order_id", "left").select(*self.schemas[name].fieldNames(), MONTH)
-         .hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH)
+         .hint("rebalance", MONTH).write.mode("overwrite").option("compression", "zstd").partitionBy(MONTH)
          .parquet(os.path.join(self.received, name, f"{BATCH}={batch_id}")))
 
     def rows_received(self, name: str) -> DataFrame:
@@ -72,17 +78,17 @@ class IncrementalDataset:
         for rows in everything.values():
             own = rows.where((F.col(BATCH) == batch_id) & F.col(MONTH).isNotNull()).select("order_id", MONTH)
             touched = own if touched is None else touched.unionByName(own)
-        touched = touched.distinct()
         # One small number per purchase month that the batch touches.
         months = [r[0] for r in touched.select(MONTH).distinct().collect()]
-        ids = touched.select("order_id")
+        ids = touched.select("order_id").distinct()
         of_touched = [rows.where(F.col(MONTH).isin(months)).drop(BATCH, MONTH).join(ids, "order_id", "left_semi")
                       for rows in everything.values()]
         base = (self.spark.read.parquet(self.base).where(F.col(MONTH).isin(months)).drop(MONTH)
                 .join(ids, "order_id", "left_semi"))
-        counts = (of_touched[0].select("order_id").unionByName(of_touched[1].select("order_id"))
-                  .groupBy("order_id").agg(F.count(F.lit(1)).alias(RECEIVED)))
-        (attach_rollups(base, *of_touched).join(counts, "order_id").write.mode("overwrite")
+        # The rows of an order are shuffled once for its lookup, which serves its rollups too.
+        merged = attach_rollups(base, *of_touched, co_partitioned=True)
+        received = (F.col("number_of_items") + F.col("payment_records")).cast("long")
+        (merged.withColumn(RECEIVED, received).write.mode("overwrite").option("compression", "zstd")
          .parquet(os.path.join(self.table, f"{BATCH}={batch_id}")))
 
     def read(self) -> DataFrame:

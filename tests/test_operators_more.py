@@ -20,6 +20,7 @@ from marketlens.plans import layout
 from marketlens.plans.dataset import ml_order_dataset
 from marketlens.plans.learning import train_test_split
 from marketlens.plans.reports import city_name_variants
+from marketlens.operators.keys import surrogate_key
 from marketlens.sources.quarantine import quarantine_load
 from marketlens.sources.tables import tables
 from marketlens.streaming import jobs as S
@@ -325,3 +326,15 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_numbering_sends_offsets_to_the_rows(spark, tmp_path):
+    spark.range(50).write.parquet(str(tmp_path / "rows"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = surrogate_key(spark.read.parquet(str(tmp_path / "rows")), "n")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 51))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
