@@ -87,7 +87,7 @@ def write_dataset_snapshot(dataset: DataFrame, folder: str) -> str:
     """
     version = os.path.join(folder, f"v-{uuid.uuid4().hex[:12]}")
     (dataset.hint("rebalance", "purchase_year", "purchase_month")
-     .write.mode("error").partitionBy("purchase_year", "purchase_month").parquet(version))
+     .write.mode("error").option("compression", "zstd").partitionBy("purchase_year", "purchase_month").parquet(version))
     spark = dataset.sparkSession
     pointers = os.path.join(folder, "_CURRENT")
     earlier = read_if_stored(spark, pointers)

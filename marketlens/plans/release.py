@@ -20,7 +20,9 @@ def release_dataset(frames: dict[str, DataFrame], folder: str) -> str:
     all of it is written.
     """
     validate(frames)
-    dataset = ml_order_dataset(*[frames[t] for t in ("shop_orders", "customers", "order_items", "order_payments")])
+    # Separate aggregates per order shuffle less than one that expands every item row.
+    dataset = ml_order_dataset(*[frames[t] for t in ("shop_orders", "customers", "order_items", "order_payments")],
+                               co_partitioned=True)
     return write_dataset_snapshot(dataset, folder)
 
 

@@ -9,28 +9,32 @@ first reason that applies, in this order:
 * ``orphan``: a non-null foreign key absent from the parent's published rows;
 * ``check``: a review score outside 1..5.
 
-Copies are collapsed by one aggregate over all columns (partial per task,
-so a hot group of copies costs one partial row per task).  Keys of distinct
-rows are found by comparing row digests, also partially per task, so only the
-few conflicting keys are joined back, and orphans are found with a left join to
-the parent's published keys.  The classified rows are staged once; the
-published table and the quarantine rows are both written from that stage.
+Only hashes and keys are shuffled to find the rows that need a closer look: rows
+whose key (or, without one in the file, whose content) occurs several times, and
+foreign keys without a published parent.  These lists are stored first, so that
+Spark knows their size and, where they are short, sends them to the rows instead
+of shuffling whole rows.  Copies among the listed rows are collapsed by one
+aggregate over all columns (partial per task, so a hot group of copies costs one
+partial row per task); tables that declare no key go through that aggregate as a
+whole.  Keys of distinct rows are told by row digests.  The published table and the
+quarantine rows are both written from the classified rows.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.model import LOAD_ORDER, Table, dependency_levels
 from marketlens.operators.quality import any_null, in_listed_order, score_out_of_range
+from marketlens.session import stored
 
 COPIES = "_copies"
+CONFLICT = "_conflict"
+HASH = "_hash"
 REASON = "_reason"
 
 
@@ -46,60 +50,74 @@ def conflicting_keys(df: DataFrame, key: list[str]) -> DataFrame:
             .where("_a0 <> _a1 or _b0 <> _b1").select(*key))
 
 
-def classify(table: Table, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Rows with a column telling whether their key (nulls included) is in a list of distinct keys."""
+    listed = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns], F.lit(True).alias("_listed"))
+    joined = rows.join(listed, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys.columns], "left")
+    return joined.select(*rows.columns, F.col("_listed").isNotNull().alias(flag))
+
+
+def distinct_rows(table: Table, df: DataFrame, folder: str) -> DataFrame:
+    """Every distinct row with its number of copies and whether distinct rows share its key."""
+    cols, copies = df.columns, F.count(F.lit(1)).alias(COPIES)
+    if not table.primary_key:
+        return stored(df.groupBy(*cols).agg(copies), folder).withColumn(CONFLICT, F.lit(False))
+    key = [c for c in table.primary_key if c != table.generated_key]
+    # A hash that occurs once belongs to a row without copies or rivals; the others are compared in full.
+    hashed = df.withColumn(HASH, F.xxhash64(*(key or cols)))
+    shared = stored(hashed.groupBy(HASH).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(HASH), folder)
+    marked = _flagged(hashed, shared, "_shared")
+    alone = marked.where(~F.col("_shared")).select(*cols, F.lit(1).cast("long").alias(COPIES),
+                                                   F.lit(False).alias(CONFLICT))
+    several = stored(marked.where("_shared").groupBy(*cols).agg(copies), folder)
+    if not key:
+        return alone.unionByName(several.withColumn(CONFLICT, F.lit(False)))
+    conflicts = conflicting_keys(several.select(*cols), key)
+    return alone.unionByName(_flagged(several, stored(conflicts, folder), CONFLICT))
+
+
+def classify(table: Table, df: DataFrame, parents: dict[str, DataFrame], folder: str) -> DataFrame:
     """One row per distinct row: its copies and the reason it is set aside (or null).
 
-    Every table that ``table`` refers to must be among ``parents``.
+    Every table that ``table`` refers to must be among ``parents``.  Lists of
+    keys are stored in new folders under ``folder``.
     """
     cols = df.columns
-    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
-    key = [c for c in table.primary_key if c != table.generated_key]
-    conflict = F.lit(False)
-    if key:
-        several = conflicting_keys(df, key).select(*[F.col(c).alias(f"_{c}") for c in key],
-                                                   F.lit(True).alias("_conflict"))
-        rows = rows.join(several, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left")
-        conflict = F.col("_conflict").isNotNull()
+    rows = distinct_rows(table, df, folder)
     not_null = [c for c in table.not_null if c in cols]
     missing = any_null(not_null) if not_null else F.lit(False)
     orphan = F.lit(False)
     for i, fk in enumerate(table.foreign_keys):
-        parent = parents[fk.parent]
-        flag = f"_parent_{i}"
-        # Published parents have unique, non-null keys, so this join never multiplies rows.
-        keys = parent.select(F.col(fk.parent_column).alias(fk.column), F.lit(True).alias(flag))
-        rows = rows.join(keys, fk.column, "left")
-        orphan = orphan | (F.col(fk.column).isNotNull() & F.col(flag).isNull())
+        known = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        lost = (df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
+                .join(known, fk.column, "left_anti"))
+        rows = _flagged(rows, stored(lost, folder), f"_orphan_{i}")
+        orphan = orphan | F.col(f"_orphan_{i}")
     check = (score_out_of_range(rows, table.score_check) if table.score_check
              else F.lit(False))
-    reason = (F.when(conflict, "key_conflict").when(missing, "not_null")
+    reason = (F.when(F.col(CONFLICT), "key_conflict").when(missing, "not_null")
               .when(orphan, "orphan").when(check, "check"))
     return rows.select(*cols, COPIES, reason.alias(REASON))
 
 
-def _load_one(spark: SparkSession, table: Table, raw: DataFrame, parents: dict[str, DataFrame],
-              out_root: str, later: ThreadPoolExecutor) -> tuple[str, str, T.StructType, Future]:
+def _load_one(table: Table, raw: DataFrame, parents: dict[str, DataFrame], out_root: str,
+              later: ThreadPoolExecutor) -> tuple[str, str, Future]:
     """Classify one table and publish its clean rows; the rest is set aside through ``later``."""
-    stage = os.path.join(out_root, "_staging", f"{table.name}-{uuid.uuid4().hex[:8]}")
-    classified = classify(table, raw, parents)
-    classified.write.mode("error").parquet(stage)
-    # Read back with the known schema: no footer-reading job per folder.
-    staged = spark.read.schema(classified.schema).parquet(stage)
-    data_cols = [c for c in staged.columns if c not in (COPIES, REASON)]
+    classified = classify(table, raw, parents, os.path.join(out_root, "_staging", table.name))
     target = os.path.join(out_root, "published", table.name)
-    row_json = F.to_json(F.struct(*data_cols))
-    repeats = staged.where(F.col(COPIES) > 1).select(
-        F.lit(table.source).alias("table_name"), F.lit("repeat").alias("reason"),
-        (F.col(COPIES) - 1).alias("occurrences"), row_json.alias("row"))
-    refused = staged.where(F.col(REASON).isNotNull()).select(
-        F.lit(table.source).alias("table_name"), F.col(REASON).alias("reason"),
-        F.lit(1).cast("bigint").alias("occurrences"), row_json.alias("row"))
-    set_aside = repeats.unionByName(refused)
+    aside = os.path.join(out_root, "quarantine", f"table={table.source}")
+    # A row is set aside once for its further copies and once for its own reason.
+    entries = F.array(F.struct(F.lit("repeat").alias("reason"), (F.col(COPIES) - 1).alias("occurrences")),
+                      F.struct(F.col(REASON).alias("reason"), F.lit(1).cast("bigint").alias("occurrences")))
+    set_aside = (classified.where((F.col(COPIES) > 1) | F.col(REASON).isNotNull())
+                 .select(F.to_json(F.struct(*raw.columns)).alias("row"), F.inline(entries))
+                 .where("reason IS NOT NULL AND occurrences > 0")
+                 .select(F.lit(table.source).alias("table_name"), "reason", "occurrences", "row"))
     # No table reads what others set aside, so the next ones needn't wait for this write.
-    aside = later.submit(set_aside.write.mode("overwrite").parquet,
-                         os.path.join(out_root, "quarantine", f"table={table.source}"))
-    staged.where(F.col(REASON).isNull()).select(*data_cols).write.mode("overwrite").parquet(target)
-    return stage, target, classified.schema, aside
+    written = later.submit(set_aside.write.mode("overwrite").option("compression", "zstd").parquet, aside)
+    (classified.where(F.col(REASON).isNull()).select(*raw.columns)
+     .write.mode("overwrite").option("compression", "zstd").parquet(target))
+    return target, aside, written
 
 
 def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
@@ -108,33 +126,33 @@ def quarantine_load(spark: SparkSession, frames: dict[str, DataFrame], out_root:
 
     Tables of one dependency level do not read each other, so their Spark
     jobs are submitted concurrently; a level starts once its parents are
-    published.  The summary is a single job over the staged classifications.
+    published.  The summary is a single job over what was published and set aside.
     """
     published: dict[str, DataFrame] = {}
-    stages: dict[str, tuple[str, T.StructType]] = {}
+    folders: dict[str, str] = {}
     asides: list[Future] = []
     with ThreadPoolExecutor(max_workers=len(tables)) as later:
         for level in dependency_levels(tables):
             with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                futures = {t.name: pool.submit(_load_one, spark, t, frames[t.name], dict(published),
-                                               out_root, later) for t in level}
+                futures = {t.name: pool.submit(_load_one, t, frames[t.name], dict(published), out_root, later)
+                           for t in level}
                 for name, fut in futures.items():
-                    stage, target, schema, aside = fut.result()
-                    stages[name] = (stage, schema)
-                    asides.append(aside)
-                    data = T.StructType([f for f in schema.fields if f.name not in (COPIES, REASON)])
-                    published[name] = spark.read.schema(data).parquet(target)
+                    target, folders[name], written = fut.result()
+                    asides.append(written)
+                    # Read back with the known schema: no footer-reading job per folder.
+                    published[name] = spark.read.schema(frames[name].schema).parquet(target)
         for aside in asides:
             aside.result()
     summary = []
     for table in tables:
-        stage, schema = stages[table.name]
-        staged = spark.read.schema(schema).parquet(stage)
-        summary.append(staged.agg(
-            F.sum(COPIES).alias("rows_read"),
-            F.count_if(F.col(REASON).isNull()).alias("rows_published"))
-            .select(F.lit(table.source).alias("table_name"), "rows_read", "rows_published",
-                    (F.col("rows_read") - F.col("rows_published")).alias("rows_quarantined")))
+        kept = published[table.name].select(F.lit(1).cast("bigint").alias("kept"), F.lit(0).cast("bigint").alias("aside"))
+        refused = (spark.read.schema("occurrences bigint").parquet(folders[table.name])
+                   .select(F.lit(0).cast("bigint").alias("kept"), F.col("occurrences").alias("aside")))
+        summary.append(kept.unionByName(refused).agg(
+            F.sum(F.col("kept") + F.col("aside")).alias("rows_read"),
+            F.coalesce(F.sum("kept"), F.lit(0)).alias("rows_published"),
+            F.sum("aside").alias("rows_quarantined"))
+            .select(F.lit(table.source).alias("table_name"), "rows_read", "rows_published", "rows_quarantined"))
     return in_listed_order(summary)
 
 

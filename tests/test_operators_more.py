@@ -21,7 +21,7 @@ from marketlens.plans.dataset import ml_order_dataset
 from marketlens.plans.learning import train_test_split
 from marketlens.plans.reports import city_name_variants
 from marketlens.operators.keys import surrogate_key
-from marketlens.sources.quarantine import quarantine_load
+from marketlens.sources.quarantine import classify, quarantine_load
 from marketlens.sources.tables import tables
 from marketlens.streaming import jobs as S
 from marketlens.streaming.merge import IncrementalDataset
@@ -338,3 +338,15 @@ def test_numbering_sends_offsets_to_the_rows(spark, tmp_path):
         assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 51))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_with_keys_of_their_own_are_classified_in_place(spark, tmp_path):
+    table = Table("kids", "kids", (("kid", T.StringType()), ("pid", T.StringType())), primary_key=("kid",),
+                  foreign_keys=(ForeignKey("fk", "pid", "parents", "pid"),))
+    spark.createDataFrame([("k1", "p1"), ("k2", "p9"), ("k3", "p1"), ("k3", "p1")],
+                          "kid string, pid string").write.parquet(str(tmp_path / "kids"))
+    parents = spark.createDataFrame([("p1",)], "pid string")
+    rows = classify(table, spark.read.parquet(str(tmp_path / "kids")), {"parents": parents}, str(tmp_path / "lists"))
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in rows.collect()) == [("k1", "p1", 1, None), ("k2", "p9", 1, "orphan"),
+                                                        ("k3", "p1", 2, None)]
