@@ -215,6 +215,16 @@ def test_refused_append_leaves_table_unchanged(spark, store, tmp_path):
     assert store.read("items").count() == 2
 
 
+def test_first_load_is_written_once(spark, store, tmp_path):
+    names, stage = [fk.name for fk in ORDER_ITEMS.foreign_keys], tmp_path / "stage"
+    store.create_empty(ORDER_ITEMS)
+    assert store.append_checked(ORDER_ITEMS, _items(spark, [("A", 1, "P", "S", "1.00")]), str(stage), names) == 1
+    assert not stage.exists()
+    assert store.append_checked(ORDER_ITEMS, _items(spark, [("B", 1, "P", "S", "1.00")]), str(stage), names) == 1
+    assert stage.exists()
+    assert {r["order_id"] for r in store.read("order_items").collect()} == {"A", "B"}
+
+
 def test_foreign_keys_without_stored_parents_must_be_named(spark, store, tmp_path):
     store.create_empty(ORDER_ITEMS)
     batch, stage = _items(spark, [("A", 1, "P", "S", "1.00")]), str(tmp_path / "stage")
