@@ -85,8 +85,8 @@ class IncrementalDataset:
                       for rows in everything.values()]
         base = (self.spark.read.parquet(self.base).where(F.col(MONTH).isin(months)).drop(MONTH)
                 .join(ids, "order_id", "left_semi"))
-        # The rows of an order are shuffled once for its lookup, which serves its rollups too.
-        merged = attach_rollups(base, *of_touched, co_partitioned=True)
+        merged = attach_rollups(base, *of_touched)
+        # Each received row counts in one of the two rollups.
         received = (F.col("number_of_items") + F.col("payment_records")).cast("long")
         (merged.withColumn(RECEIVED, received).write.mode("overwrite").option("compression", "zstd")
          .parquet(os.path.join(self.table, f"{BATCH}={batch_id}")))
