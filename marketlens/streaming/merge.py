@@ -22,6 +22,7 @@ from marketlens.session import stored
 BATCH = "batch"
 MONTH = "month"
 RECEIVED = "rows_received"
+SOURCE = "source"
 
 
 class IncrementalDataset:
@@ -56,28 +57,34 @@ class IncrementalDataset:
         (first.withColumn(RECEIVED, F.lit(0).cast("long")).write.mode("error").option("compression", "zstd")
          .parquet(os.path.join(self.table, f"{BATCH}=-1")))
 
-    def _record(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """File a batch's rows under its id, by the month of their order (none for unknown orders)."""
+    def _record(self, batch_id: int, items: DataFrame, payments: DataFrame) -> None:
+        """File a batch's rows under its id, by table and by the month of their order (none for unknown orders).
+
+        Both tables look their months up together, so the stored orders are read once.
+        """
         months = self.spark.read.parquet(self.base).groupBy("order_id").agg(F.min(MONTH).alias(MONTH))
-        (rows.join(months, "order_id", "left").select(*self.schemas[name].fieldNames(), MONTH)
-         .hint("rebalance", MONTH).write.mode("overwrite").option("compression", "zstd").partitionBy(MONTH)
-         .parquet(os.path.join(self.received, name, f"{BATCH}={batch_id}")))
+        items, payments = [rows.select(*self.schemas[name].fieldNames(), F.lit(name).alias(SOURCE))
+                           for name, rows in (("order_items", items), ("order_payments", payments))]
+        (items.unionByName(payments, allowMissingColumns=True).join(months, "order_id", "left")
+         .hint("rebalance", SOURCE, MONTH).write.mode("overwrite").option("compression", "zstd")
+         .partitionBy(SOURCE, MONTH).parquet(os.path.join(self.received, f"{BATCH}={batch_id}")))
+
+    def _received(self, fields: list[T.StructField]) -> DataFrame:
+        """These columns of all rows received so far, with their batch, table and month."""
+        filed = [T.StructField(BATCH, T.IntegerType()), T.StructField(SOURCE, T.StringType()),
+                 T.StructField(MONTH, T.IntegerType())]
+        return self.spark.read.schema(T.StructType([*fields, *filed])).parquet(self.received)
 
     def rows_received(self, name: str) -> DataFrame:
-        """All rows received so far, with their batch and month."""
-        schema = T.StructType([*self.schemas[name].fields, T.StructField(BATCH, T.IntegerType()),
-                               T.StructField(MONTH, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(os.path.join(self.received, name))
+        """All rows of a table received so far, with their batch and month."""
+        return self._received(self.schemas[name].fields).where(F.col(SOURCE) == name).drop(SOURCE)
 
     def apply_batch(self, batch_id: int, items: DataFrame, payments: DataFrame) -> None:
         """Record one batch and write the dataset rows of the orders it touches."""
-        for name, rows in (("order_items", items), ("order_payments", payments)):
-            self._record(name, rows, batch_id)
+        self._record(batch_id, items, payments)
         everything = {name: self.rows_received(name) for name in self.schemas}
-        touched = None
-        for rows in everything.values():
-            own = rows.where((F.col(BATCH) == batch_id) & F.col(MONTH).isNotNull()).select("order_id", MONTH)
-            touched = own if touched is None else touched.unionByName(own)
+        touched = (self._received([self.schemas["order_items"]["order_id"]])
+                   .where((F.col(BATCH) == batch_id) & F.col(MONTH).isNotNull()).select("order_id", MONTH))
         # One small number per purchase month that the batch touches.
         months = [r[0] for r in touched.select(MONTH).distinct().collect()]
         ids = touched.select("order_id").distinct()

@@ -10,6 +10,7 @@ import os
 import pytest
 import unicodedata
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,7 @@ from marketlens.plans.dataset import ml_order_dataset
 from marketlens.plans.learning import train_test_split
 from marketlens.plans.reports import city_name_variants
 from marketlens.operators.keys import surrogate_key
+from marketlens.operators.rollups import order_item_features
 from marketlens.sources.quarantine import classify, quarantine_load
 from marketlens.sources.tables import tables
 from marketlens.streaming import jobs as S
@@ -174,6 +176,50 @@ def test_a_stopped_batch_loses_nothing_and_reads_only_its_months(spark, data_roo
     assert state.read().exceptAll(full).count() == 0 and full.exceptAll(state.read()).count() == 0
 
 
+def test_a_batch_may_lack_payments_and_name_unknown_orders(spark, data_root, tmp_path):
+    """Rows of no known order are kept, but change nothing; so does a null order id."""
+    t = tables(spark, os.path.join(data_root, "sf0.001"))
+    state = IncrementalDataset(spark, str(tmp_path), t.shop_orders, t.customers,
+                               t.order_items.schema, t.order_payments.schema)
+    state.initialize()
+    lost = t.order_items.limit(2).withColumn("order_id", F.when(F.col("order_item_id") > 1, F.lit("unknown")))
+    items = t.order_items.unionByName(lost)
+    state.apply_batch(0, items, t.order_payments.limit(0))
+    assert state.rows_received("order_items").drop("batch", "month").exceptAll(items).count() == 0
+    assert state.rows_received("order_items").count() == items.count()
+    assert state.rows_received("order_payments").count() == 0
+    full = ml_order_dataset(t.shop_orders, t.customers, t.order_items, t.order_payments.limit(0))
+    assert state.read().exceptAll(full).count() == 0 and full.exceptAll(state.read()).count() == 0
+
+
+def test_a_batch_looks_up_the_months_of_both_tables_in_one_read(spark, data_root, tmp_path, monkeypatch):
+    t = tables(spark, os.path.join(data_root, "sf0.001"))
+    state = IncrementalDataset(spark, str(tmp_path), t.shop_orders, t.customers,
+                               t.order_items.schema, t.order_payments.schema)
+    state.initialize()
+    reads, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: reads.extend(paths) or parquet(self, *paths))
+    state.apply_batch(0, t.order_items, t.order_payments)
+    # Once for the months of the orders and once for the rows of the orders themselves.
+    assert reads.count(state.base) == 2
+
+
+def test_item_rollup_of_co_partitioned_rows_reads_them_once(spark, tmp_path):
+    """The rows are made up; they hold nulls in every column, a repeated row and an order without amounts."""
+    rows = [("a", "p1", "s1", 1.10, 0.5), ("a", "p1", "s2", 2.25, None), ("a", "p2", "s2", None, 0.25),
+            ("a", "p1", "s1", 1.10, 0.5), ("b", None, "s1", 3.0, 1.0), ("b", "p1", None, 4.0, 1.0),
+            ("c", None, None, None, None), (None, "p1", "s1", 5.0, 2.0), (None, "p3", "s1", 6.0, 2.0)]
+    (spark.createDataFrame(rows, "order_id string, product_id string, seller_id string, price double, freight_value double")
+     .withColumns({c: F.col(c).cast("decimal(12,2)") for c in ("price", "freight_value")})
+     .write.parquet(str(tmp_path / "items")))
+    items = spark.read.parquet(str(tmp_path / "items"))
+    once, usual = order_item_features(items, co_partitioned=True), order_item_features(items)
+    assert once._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert once.dtypes == usual.dtypes
+    assert sorted(map(str, once.collect())) == sorted(map(str, usual.collect()))
+    assert order_item_features(items.limit(0), co_partitioned=True).count() == 0
+
+
 def test_new_orders_are_scored_and_states_are_not_limited(spark, data_root, tmp_path):
     """The state codes are made up: three characters, several hundred of them."""
     from marketlens import jobs
