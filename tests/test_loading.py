@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.model import ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS, Table
@@ -18,7 +19,7 @@ from marketlens.operators.keys import surrogate_key
 from marketlens.plans.rebuild import define_feature_views
 from marketlens.session import read_if_stored
 from marketlens.sources.csv import SchemaMismatch, read_csv_inferred, read_csv_typed
-from marketlens.sources.ingest import (ingest_files_resumable, read_resumable_target,
+from marketlens.sources.ingest import (exploratory_reload, ingest_files_resumable, read_resumable_target,
                                        resumable_load_summary)
 from marketlens.sources.quarantine import conflicting_keys
 from marketlens.sources.store import ConstraintViolation, TableStore
@@ -166,6 +167,20 @@ def test_inferred_csv_types(spark, tmp_path):
     assert types["when"].startswith("timestamp")
 
 
+def test_reload_counts_rows_as_it_writes_them(spark, store, tmp_path, monkeypatch):
+    """Repeated rows count; a file with only a header makes an empty table."""
+    files = {"full": "id,qty\n1,2\n1,2\n,\n", "bare": "id,qty,note\n"}
+    tables = tuple(Table(n, n, ()) for n in files)
+    for table in tables:
+        write(str(tmp_path / "csv" / table.csv_name), files[table.name])
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrame, "count", lambda self: pytest.fail("reads the stored rows again"))
+        patch.setattr(type(spark.range(1)), "count", lambda self: pytest.fail("reads the stored rows again"))
+        report = exploratory_reload(store, str(tmp_path / "csv"), tables).collect()
+    assert [tuple(r) for r in report] == [("full", 3, 2), ("bare", 0, 3)]
+    assert store.read("full").count() == 3 and store.read("bare").count() == 0
+
+
 def test_surrogate_key_is_dense_in_stored_order(spark, tmp_path):
     rows = [(f"r{i}", f"o{i % 7}") for i in range(50)]
     path = str(tmp_path / "reviews")

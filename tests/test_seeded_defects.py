@@ -144,6 +144,32 @@ def test_scores_outside_the_range_are_reported(spark):
     assert got == [0, 6]
 
 
+def test_orphan_report_reads_each_table_once(spark, tmp_path):
+    """A null key of a parent matches nothing, and repeated parent keys change no count."""
+    from marketlens.operators.quality import orphan_report
+    rows = {"people": ("id string, boss string", [("a", None), ("b", "a"), ("b", "x"), (None, "b")]),
+            "pets": ("id int, owner string", [(1, "a"), (2, "z"), (3, None), (4, "z")])}
+    for name, (schema, values) in rows.items():
+        spark.createDataFrame(values, schema).write.parquet(str(tmp_path / name))
+    frames = {name: spark.read.parquet(str(tmp_path / name)) for name in rows}
+    checks = [("owners", "pets", "owner", "people", "id"), ("bosses", "people", "boss", "people", "id"),
+              ("ids", "people", "id", "pets", "id")]
+    strict = orphan_report(frames, checks, null_is_orphan=True)
+    assert [tuple(r) for r in strict.collect()] == [("owners", 3), ("bosses", 2), ("ids", 4)]
+    lenient = orphan_report(frames, checks, null_is_orphan=False)
+    assert [tuple(r) for r in lenient.collect()] == [("owners", 2), ("bosses", 1), ("ids", 3)]
+    assert strict._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
+def test_key_violations_count_every_row_of_a_bad_key(spark):
+    from marketlens.operators.quality import primary_key_violation_count
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", None), (None, 1), (None, None), ("b", 1)],
+                                 "id string, part int")
+    assert primary_key_violation_count(rows, ["id", "part"]).first()[0] == 5
+    assert primary_key_violation_count(rows, ["id"]).first()[0] == 6
+    assert primary_key_violation_count(rows.limit(0), ["id"]).first()[0] == 0
+
+
 def test_foreign_key_orphans_lists_rows_and_lets_nulls_pass(spark):
     from marketlens.operators.quality import foreign_key_orphans
     rows = base_rows()
